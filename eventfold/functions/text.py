@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _normalize_one(text):
@@ -20,7 +21,7 @@ def _normalize_one(text):
     return folded or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_normalize_one, na_action="ignore")
 

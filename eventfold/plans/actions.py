@@ -11,7 +11,7 @@ from eventfold.operators.derive import derive_updates as derive_update_rows
 from eventfold.operators.facts import explode_facts
 from eventfold.operators.gather import gather_entities
 from eventfold.operators.project import typed_field
-from eventfold.operators.records import distinct_records
+from eventfold.operators.records import by_record, distinct_records
 from eventfold.plans.common import valid_actions
 from eventfold.sources import store, tables
 
@@ -27,7 +27,7 @@ def split_actions(spark: SparkSession, folder: str, out: str) -> tuple[str, str]
     The log is scanned, parsed and de-duplicated once; one partitioned write
     puts each record into exactly one of the two tables.
     """
-    classified = classify_actions(tables.action_log(spark, folder))
+    classified = classify_actions(by_record(tables.action_log(spark, folder)))
     rows = distinct_records(classified.select(
         "seq", "owner_id", "type", "text", "id", "sent_at", "logged_at", "reason",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
@@ -47,7 +47,7 @@ def action_dead_letters(spark: SparkSession, folder: str, out: str | None = None
 def dedupe_action_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A clean copy of the action log, one row per seq, every column kept exactly."""
     out = out or store.run_folder(spark, "dedupe_action_log")
-    clean = distinct_records(tables.action_log(spark, folder))
+    clean = distinct_records(by_record(tables.action_log(spark, folder)))
     store.write_table(clean, f"{out}/action_log")
     return store.read_table(spark, f"{out}/action_log")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.decode import (classify_actions, classify_entity_records,
                                         classify_transactions)
-from eventfold.operators.records import distinct_records
+from eventfold.operators.records import by_record, distinct_records
 from eventfold.sources import tables
 
 ACTION_COLUMNS = ["seq", "owner_id", "type", "text", "id", "sent_at", "logged_at"]
@@ -27,19 +27,19 @@ def only_valid(records: DataFrame) -> DataFrame:
 def valid_actions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Typed valid actions, one row per seq."""
     columns = columns or ACTION_COLUMNS
-    classified = classify_actions(tables.action_log(spark, folder))
+    classified = classify_actions(by_record(tables.action_log(spark, folder)))
     return only_valid(distinct_records(classified.select(*columns, "reason")))
 
 
 def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Valid transactions with ``facts`` ARRAY<FACT> (all elements, in order), one row per seq."""
     columns = columns or TX_COLUMNS
-    classified = classify_transactions(tables.tx_log(spark, folder))
+    classified = classify_transactions(by_record(tables.tx_log(spark, folder)))
     return only_valid(distinct_records(classified.select(*columns, "reason")))
 
 
 def valid_entity_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid changelog records, one row per seq, with ``field_map`` (null for tombstones)."""
-    classified = classify_entity_records(tables.entity_log(spark, folder))
+    classified = classify_entity_records(by_record(tables.entity_log(spark, folder)))
     return only_valid(distinct_records(
         classified.select("seq", "entity", "fields", "field_map", "logged_at", "reason")))

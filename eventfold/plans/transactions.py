@@ -9,7 +9,7 @@ from eventfold.operators import state as st
 from eventfold.operators.decode import classify_transactions, distinct_facts
 from eventfold.operators.facts import explode_facts as explode_rows
 from eventfold.operators.gather import gather_entities as gather_rows
-from eventfold.operators.records import distinct_records
+from eventfold.operators.records import by_record, distinct_records
 from eventfold.plans.common import only_valid, valid_transactions
 from eventfold.sources import store, tables
 
@@ -19,7 +19,7 @@ TX_FACT_COLUMNS = ["seq", "tx_key", "owner_id", "pos", "kind", "entity", "namesp
 
 def split_transactions(spark: SparkSession, folder: str, out: str) -> tuple[str, str]:
     """Write valid transactions and rejected records as two tables under ``out``."""
-    classified = classify_transactions(tables.tx_log(spark, folder))
+    classified = classify_transactions(by_record(tables.tx_log(spark, folder)))
     rows = distinct_records(classified.select(
         "seq", "tx_key", "owner_id", "logged_at", "reason",
         F.when(F.col("reason").isNull(), F.size("facts")).cast("int").alias("fact_count"),
@@ -83,8 +83,10 @@ def encode_log(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return store.read_table(spark, f"{out}/entity_log_json")
 
 
-def state_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_table(spark, folder).select(*st.FACT_COLUMNS)
+def state_facts(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
+    """Facts in fold order; ``materialize`` checkpoints them for jobs that read them many times."""
+    facts = fact_table(spark, folder).select(*st.FACT_COLUMNS)
+    return store.cut_lineage(facts) if materialize else facts
 
 
 def current_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -112,21 +114,21 @@ def state_changes_between(spark: SparkSession, folder: str, from_seq=None, to_se
     """Entities created, removed or changed between two positions (default: thirds of the log)."""
     lo = _seq_point(spark, folder, 1 / 3) if from_seq is None else F.lit(from_seq)
     hi = _seq_point(spark, folder, 2 / 3) if to_seq is None else F.lit(to_seq)
-    facts = state_facts(spark, folder)
+    facts = state_facts(spark, folder, materialize=True)
     return st.state_changes(st.fold_state(facts.filter(F.col("seq") <= lo)),
                             st.fold_state(facts.filter(F.col("seq") <= hi)))
 
 
 def full_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's whole map after every transaction touching it."""
-    return st.full_updates(state_facts(spark, folder))
+    return st.full_updates(state_facts(spark, folder, materialize=True))
 
 
 def expand_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table with entity retractions replaced by per-field retractions."""
-    return st.expand_retractions(state_facts(spark, folder))
+    return st.expand_retractions(state_facts(spark, folder, materialize=True))
 
 
 def entity_revivals(spark: SparkSession, folder: str) -> DataFrame:
     """Entities emptied by retractions and later asserted again."""
-    return st.revivals(st.full_updates(state_facts(spark, folder)))
+    return st.revivals(st.full_updates(state_facts(spark, folder, materialize=True)))
