@@ -35,19 +35,22 @@ def _sorted_map(entries: Column) -> Column:
     return F.when(F.size(entries) > 0, F.map_from_entries(F.array_sort(entries)))
 
 
-def fold_state(facts: DataFrame, keep_last_seq: bool = True) -> DataFrame:
-    """Final field map of every entity with a non-empty map.
+def fact_cells(facts: DataFrame) -> DataFrame:
+    """Per (entity, cell) the last event and the largest seq; the cell of an entity retraction is null.
 
-    ``facts`` has seq, pos, kind, entity, name, value_json.  Output: entity,
-    fields MAP<STRING,STRING> (keys sorted), last_seq (largest seq of a fact
-    on the entity).
+    Merging two cell tables is again a max per cell, so cells can be kept
+    incrementally (a streaming aggregate) and in any order of arrival.
     """
     cell_name = F.when(F.col("kind") != ENTITY_RETRACTION, F.col("name"))
-    cells = (facts
-             .filter(F.col("kind").isin(VALUE_ASSERTION, ENTITY_RETRACTION, ATTRIBUTE_RETRACTION))
-             .groupBy("entity", cell_name.alias("cell"))
-             .agg(F.max(_event(F.col("seq"), F.col("pos"), F.col("kind"), F.col("value_json"))).alias("last"),
-                  F.max("seq").alias("top")))
+    return (facts
+            .filter(F.col("kind").isin(VALUE_ASSERTION, ENTITY_RETRACTION, ATTRIBUTE_RETRACTION))
+            .groupBy("entity", cell_name.alias("cell"))
+            .agg(F.max(_event(F.col("seq"), F.col("pos"), F.col("kind"), F.col("value_json"))).alias("last"),
+                 F.max("seq").alias("top")))
+
+
+def state_from_cells(cells: DataFrame) -> DataFrame:
+    """Entity maps from a cell table: fields whose last event is an assertion after the last clear."""
     per_entity = cells.groupBy("entity").agg(
         F.max("top").alias("last_seq"),
         F.max(F.when(F.col("cell").isNull(), F.col("last"))).alias("cleared"),
@@ -57,7 +60,17 @@ def fold_state(facts: DataFrame, keep_last_seq: bool = True) -> DataFrame:
                     & _later(c["last"], F.col("cleared")))
     fields = _sorted_map(F.transform(live, lambda c: F.struct(c["name"].alias("name"),
                                                               c["last"]["value_json"].alias("value"))))
-    out = per_entity.select("entity", fields.alias("fields"), "last_seq").filter(F.col("fields").isNotNull())
+    return per_entity.select("entity", fields.alias("fields"), "last_seq").filter(F.col("fields").isNotNull())
+
+
+def fold_state(facts: DataFrame, keep_last_seq: bool = True) -> DataFrame:
+    """Final field map of every entity with a non-empty map.
+
+    ``facts`` has seq, pos, kind, entity, name, value_json.  Output: entity,
+    fields MAP<STRING,STRING> (keys sorted), last_seq (largest seq of a fact
+    on the entity).
+    """
+    out = state_from_cells(fact_cells(facts))
     return out if keep_last_seq else out.drop("last_seq")
 
 
