@@ -195,3 +195,26 @@ def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None
 
     run_until_caught_up(_folded(spark, folder).writeStream.foreachBatch(write), f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/facts").select("seq", "pos", "sub", "kind", "entity", "name", "value_json")
+
+
+def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Loose facts assembled into transactions as they stream in; stale groups go to a pending table.
+
+    Facts are checked in the JVM before the keyed step, which only counts
+    positions and texts per transaction key.
+    """
+    from eventfold.operators.decode import parse_fact
+    from eventfold.streaming.stateful import assemble_groups
+    out = out or store.run_folder(spark, "stream_assemble_transactions")
+    records = table_stream(spark, folder, "fact_log").withColumn("valid", parse_fact(F.col("fact")).isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.filter(F.col("out") == "released").select("tx_key", "owner_id", "fact_count", "facts", "released_seq") \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/released", batch_id))
+        batch.filter(F.col("out") == "pending").drop("out", "released_seq") \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/pending", batch_id))
+
+    run_until_caught_up(assemble_groups(records).writeStream.foreachBatch(batch_writer(write)),
+                        f"{out}/checkpoint")
+    return store.read_table(spark, f"{out}/released").select(
+        "tx_key", "owner_id", "fact_count", "facts", "released_seq")

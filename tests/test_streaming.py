@@ -43,3 +43,15 @@ def test_stream_bulk_expansions_equal_batch(spark, data_dir):
     want = sorted([tuple(r) for r in replay.complete_all(spark, folder).collect()]
                   + [tuple(r) for r in replay.clear_completed(spark, folder).collect()])
     assert got == want
+
+
+def test_stream_assembly_releases_only_batch_assembled_rows(spark, data_dir):
+    from eventfold.plans import assembly
+    folder = f"{data_dir}/sf0.01"
+    got = {r.tx_key: (r.owner_id, r.fact_count, tuple(r.facts), r.released_seq)
+           for r in jobs.stream_assemble_transactions(spark, folder).collect()}
+    want = {r.tx_key: (r.owner_id, r.fact_count, tuple(r.facts), r.released_seq)
+            for r in assembly.assemble_transactions(spark, folder).collect()}
+    assert got.items() <= want.items()
+    quick = {r.tx_key for r in assembly.assembly_latency(spark, folder).collect() if r.latency_ms <= 3_600_000}
+    assert quick <= set(got)
