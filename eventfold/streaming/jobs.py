@@ -17,14 +17,15 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def stream_dead_letters(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Split the action stream into valid typed actions and rejected records, both sinks per batch.
 
     Copies are dropped by seq in state; each batch overwrites only its own
     folders, so a replayed batch rewrites the same rows.
     """
     out = out or store.run_folder(spark, "stream_dead_letters")
-    actions = classify_actions(table_stream(spark, folder, "action_log").dropDuplicates(["seq"]))
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch).dropDuplicates(["seq"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(F.col("reason").isNull()).select(
@@ -38,17 +39,19 @@ def stream_dead_letters(spark: SparkSession, folder: str, out: str | None = None
     return store.read_table(spark, f"{out}/rejected").select("seq", "owner_id", "payload", "reason", "logged_at")
 
 
-def stream_gather_entities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_gather_entities(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Stage 2 on the transaction stream, appended to the changelog through the exactly-once file sink."""
     out = out or store.run_folder(spark, "stream_gather_entities")
-    txs = classify_transactions(table_stream(spark, folder, "tx_log").dropDuplicates(["seq"]))
+    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch).dropDuplicates(["seq"]))
     changes = gather_entities(txs.filter(F.col("reason").isNull()).select("seq", "tx_key", "owner_id", "facts"))
     run_until_caught_up(changes.writeStream.format("parquet").outputMode("append"),
                         f"{out}/checkpoint", f"{out}/entity_changelog")
     return store.read_table(spark, f"{out}/entity_changelog")
 
 
-def stream_current_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_current_state(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Current entity state from the transaction stream, in any order of arrival.
 
     The stream keeps, per (entity, field), the last event by (seq, pos), with
@@ -58,7 +61,7 @@ def stream_current_state(spark: SparkSession, folder: str, out: str | None = Non
     the state table is read from them.
     """
     out = out or store.run_folder(spark, "stream_current_state")
-    txs = classify_transactions(table_stream(spark, folder, "tx_log"))
+    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch))
     facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
     cells = fact_cells(facts.select(*FACT_COLUMNS))
 
@@ -71,14 +74,15 @@ def stream_current_state(spark: SparkSession, folder: str, out: str | None = Non
     return state_from_cells(stored)
 
 
-def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Newest full update per key from the changelog stream; tombstones stay in state.
 
     A record arriving after one with a larger seq never replaces it: the
     stream keeps the max (seq, fields) per entity.
     """
     out = out or store.run_folder(spark, "stream_latest_by_key")
-    records = classify_entity_records(table_stream(spark, folder, "entity_log"))
+    records = classify_entity_records(table_stream(spark, folder, "entity_log", files_per_batch))
     newest = (records.filter(F.col("reason").isNull())
               .groupBy("entity").agg(F.max(F.struct("seq", "fields")).alias("newest")))
 
@@ -92,6 +96,7 @@ def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def action_type_windows(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None,
                         lateness: str = "2 hours") -> DataFrame:
     """Valid actions per type in hourly event-time windows; records later than ``lateness`` are dropped.
 
@@ -99,7 +104,7 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
     mode through the exactly-once file sink).
     """
     out = out or store.run_folder(spark, "action_type_windows")
-    actions = classify_actions(table_stream(spark, folder, "action_log"))
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
     timed = (actions.filter(F.col("reason").isNull() & F.col("sent_at").isNotNull())
              .withWatermark("sent_at", lateness)
              .dropDuplicatesWithinWatermark(["seq"]))
@@ -110,13 +115,14 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
     return store.read_table(spark, f"{out}/windows")
 
 
-def _replayed(spark: SparkSession, folder: str) -> DataFrame:
+def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     from eventfold.streaming.stateful import replay_owners
-    actions = classify_actions(table_stream(spark, folder, "action_log").dropDuplicates(["seq"]))
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch).dropDuplicates(["seq"]))
     return replay_owners(actions.filter(F.col("reason").isNull()).select("seq", "owner_id", "type", "text", "id"))
 
 
-def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """The replay as a stream: per-owner live items in state, facts and dead letters per batch."""
     out = out or store.run_folder(spark, "stream_actions_to_transactions")
 
@@ -128,13 +134,14 @@ def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str |
         batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
-    run_until_caught_up(_replayed(spark, folder).writeStream.foreachBatch(batch_writer(write)),
+    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
                         f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/transactions").select(
         "tx_id", "seq", "owner_id", "kind", "entity", "name", "value_json")
 
 
-def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Complete-all and clear-completed expanded continuously from per-owner state."""
     out = out or store.run_folder(spark, "stream_expand_bulk_actions")
 
@@ -145,12 +152,13 @@ def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None
         batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
-    run_until_caught_up(_replayed(spark, folder).writeStream.foreachBatch(batch_writer(write)),
+    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
                         f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/expanded").select("source_seq", "owner_id", "type", "id")
 
 
-def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """The per-owner footer, updated after every batch; the table keeps each owner's newest counts."""
     out = out or store.run_folder(spark, "stream_owner_item_counts")
 
@@ -158,7 +166,7 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
         batch.filter(F.col("out") == "counts").select("owner_id", "seq", "added", "live", "completed") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/footer", batch_id))
 
-    run_until_caught_up(_replayed(spark, folder).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     newest = store.read_table(spark, f"{out}/footer").groupBy("owner_id").agg(
         F.max(F.struct("seq", "added", "live", "completed")).alias("n"))
     return (newest.select("owner_id", "n.added", "n.live", "n.completed").filter(F.col("added") > 0)
@@ -166,14 +174,15 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
                     "completed", (F.col("added") - F.col("live")).alias("removed")))
 
 
-def _folded(spark: SparkSession, folder: str) -> DataFrame:
+def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     from eventfold.streaming.stateful import fold_entities
-    txs = classify_transactions(table_stream(spark, folder, "tx_log").dropDuplicates(["seq"]))
+    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch).dropDuplicates(["seq"]))
     facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
     return fold_entities(facts.select(*FACT_COLUMNS))
 
 
-def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Each entity's whole map after every transaction touching it, appended per batch."""
     out = out or store.run_folder(spark, "stream_full_updates")
 
@@ -181,11 +190,12 @@ def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None
         batch.filter(F.col("out") == "update").select("seq", "entity", "fields") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/full_updates", batch_id))
 
-    run_until_caught_up(_folded(spark, folder).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/full_updates").select("seq", "entity", "fields")
 
 
-def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """The transaction stream with entity retractions rewritten from each entity's live fields in state."""
     out = out or store.run_folder(spark, "stream_expand_retractions")
 
@@ -193,11 +203,12 @@ def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None
         batch.filter(F.col("out") == "fact").select("seq", "pos", "sub", "kind", "entity", "name", "value_json") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/facts", batch_id))
 
-    run_until_caught_up(_folded(spark, folder).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/facts").select("seq", "pos", "sub", "kind", "entity", "name", "value_json")
 
 
-def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Loose facts assembled into transactions as they stream in; stale groups go to a pending table.
 
     Facts are checked in the JVM before the keyed step, which only counts
@@ -206,7 +217,8 @@ def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | No
     from eventfold.operators.decode import parse_fact
     from eventfold.streaming.stateful import assemble_groups
     out = out or store.run_folder(spark, "stream_assemble_transactions")
-    records = table_stream(spark, folder, "fact_log").withColumn("valid", parse_fact(F.col("fact")).isNotNull())
+    records = table_stream(spark, folder, "fact_log", files_per_batch)
+    records = records.withColumn("valid", parse_fact(F.col("fact")).isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.filter(F.col("out") == "released").select("tx_key", "owner_id", "fact_count", "facts", "released_seq") \

@@ -18,9 +18,13 @@ def log_stream(spark: SparkSession, path: str, name: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` as a stream (a glob, so a single file works too)."""
-    return log_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", name)
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``<folder>/<name>.parquet`` as a stream: one file, or a folder of part files.
+
+    The path is a glob so a single file works as well as a folder; with
+    ``files_per_batch`` each micro-batch takes at most that many new files.
+    """
+    return log_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", name, files_per_batch)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
