@@ -7,6 +7,7 @@ them with sequential models instead.
 """
 
 from eventfold.plans import action_sql as a
+from eventfold.plans import transaction_sql as t
 
 ORACLES: dict[str, str] = {
     "decode_actions": a.DECODE_ACTIONS,
@@ -29,4 +30,16 @@ ORACLES: dict[str, str] = {
     "daily_live_item_counts": a.DAILY_LIVE_ITEM_COUNTS,
     "completion_rate_daily": a.COMPLETION_RATE_DAILY,
     "todo_items_current": a.TODO_ITEMS_CURRENT,
+    "transaction_dead_letters": t.TRANSACTION_DEAD_LETTERS,
+    "transaction_size_profile": t.TRANSACTION_SIZE_PROFILE,
+    "explode_facts": t.EXPLODE_FACTS,
+    "entity_dead_letters": t.ENTITY_DEAD_LETTERS,
+    "latest_by_key": t.LATEST_BY_KEY,
+    "compact_entity_log": t.COMPACT_ENTITY_LOG,
+    "compact_with_retention": t.COMPACT_WITH_RETENTION,
+    "redelivery_report": t.REDELIVERY_REPORT,
+    "pending_transactions": t.PENDING_TRANSACTIONS,
+    "assembly_latency": t.ASSEMBLY_LATENCY,
+    "fact_conflicts": t.FACT_CONFLICTS,
+    "namespace_collisions": t.NAMESPACE_COLLISIONS,
 }
