@@ -176,10 +176,9 @@ def distinct_facts(facts: Column) -> Column:
 
 
 def classify_entity_records(raw: DataFrame) -> DataFrame:
-    """Add ``reason`` (null_entity, bad_json, not_object) and ``field_map`` to the changelog.
+    """Add ``reason`` (null_entity, bad_json, not_object) to the changelog.
 
-    A null ``fields`` is a tombstone and valid; ``field_map`` is then null.
-    ``field_map`` maps each property to its canonical JSON text.
+    A null ``fields`` is a tombstone and valid.
     """
     v = F.col("_v")
     parsed = raw.withColumn("_v", parse_strict(F.col("fields")))
@@ -188,8 +187,9 @@ def classify_entity_records(raw: DataFrame) -> DataFrame:
               .when(F.col("fields").isNull(), F.lit(None).cast("string"))
               .when(v.isNull(), "bad_json")
               .when(F.col("_kind") != "object", "not_object"))
-    typed = kinds.withColumn("reason", reason)
-    return typed.select(
-        *raw.columns, "reason",
-        F.when(F.col("reason").isNull() & F.col("fields").isNotNull(),
-               object_as_json_map(v)).alias("field_map"))
+    return kinds.select(*raw.columns, reason.alias("reason"))
+
+
+def entity_field_map(fields: Column) -> Column:
+    """A valid changelog record's JSON object as MAP<name, canonical JSON text>; null for tombstones."""
+    return F.when(fields.isNotNull(), object_as_json_map(parse_strict(fields)))

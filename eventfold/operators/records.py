@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per ``key``.  Copies are equal in every column, so any copy will do.
 
-    Select the columns a job needs before calling this, so the shuffle on
-    ``key`` carries only those.
+    Select the columns a job needs before calling this, so the aggregate
+    carries only those; after :func:`by_record` it needs no further shuffle.
+    Only ``key`` is grouped on, so a filter on another column (such as a
+    rejection reason) stays above the aggregate and is not copied into the
+    parse below it.
     """
     return df.dropDuplicates([key])
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.decode import (classify_actions, classify_entity_records,
-                                        classify_transactions)
+from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
+                                        entity_field_map)
 from eventfold.operators.records import by_record, distinct_records
 from eventfold.sources import tables
 
@@ -41,5 +41,5 @@ def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | No
 def valid_entity_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid changelog records, one row per seq, with ``field_map`` (null for tombstones)."""
     classified = classify_entity_records(by_record(tables.entity_log(spark, folder)))
-    return only_valid(distinct_records(
-        classified.select("seq", "entity", "fields", "field_map", "logged_at", "reason")))
+    valid = only_valid(distinct_records(classified.select("seq", "entity", "fields", "logged_at", "reason")))
+    return valid.withColumn("field_map", entity_field_map(F.col("fields")))
