@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.json import (field, json_kind, json_text, object_as_json_map,
-                                      object_keys, parse_strict, string_field)
+from eventfold.functions.json import field, json_kind, json_text, object_as_json_map, object_keys, parse_strict
 
 # Action tags and the payload properties each one allows besides "type".
 ACTION_PROPERTIES = {

@@ -12,7 +12,6 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 # Rows the owner replay emits: facts, bulk expansions, dead letters and footer counts.

@@ -1,7 +1,5 @@
 """Jobs against sequential models of the replay and of the fact fold."""
 
-import json
-
 import pytest
 
 from models import canonical, fold, replay

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from models import canonical, fold, replay
+from models import canonical, fold
 from oracle_compare import duckdb_rows
 from eventfold.plans import (action_sql, assembly, entities, legacy, replay as replay_jobs, reports, rules,
                              transaction_sql, transactions)
@@ -212,7 +212,8 @@ def test_owner_sessions(spark, folder):
 
 def test_approximations_within_bounds(spark, folder):
     exact = {r["day"]: (r["owners"], r["actions"]) for r in reports.daily_active_owners(spark, folder).collect()}
-    approx = {r["day"]: (r["owners"], r["actions"]) for r in reports.approx_daily_active_owners(spark, folder).collect()}
+    approx = {r["day"]: (r["owners"], r["actions"])
+              for r in reports.approx_daily_active_owners(spark, folder).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[d][0] - o) <= 0.05 * o and approx[d][1] == a for d, (o, a) in exact.items())
     q = reports.approx_distinct_entities_daily(spark, folder).collect()
