@@ -230,3 +230,25 @@ def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | No
                         f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/released").select(
         "tx_key", "owner_id", "fact_count", "facts", "released_seq")
+
+
+def stream_owner_sessions(spark: SparkSession, folder: str, out: str | None = None,
+                          files_per_batch: int | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Owner activity sessions as a stream: event-time session windows on logged_at.
+
+    A session closes ``gap_minutes`` after its last action; with a watermark
+    of the same gap, each session is emitted once, after it is closed,
+    through the exactly-once file sink.
+    """
+    out = out or store.run_folder(spark, "stream_owner_sessions")
+    gap = f"{gap_minutes} minutes"
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
+    timed = (actions.filter(F.col("reason").isNull()).select("seq", "owner_id", "logged_at")
+             .withWatermark("logged_at", gap).dropDuplicatesWithinWatermark(["seq"]))
+    sessions = (timed.groupBy("owner_id", F.session_window("logged_at", gap).alias("session"))
+                .agg(F.count(F.lit(1)).alias("actions"))
+                .select("owner_id", F.col("session.start").alias("session_start"),
+                        F.col("session.end").alias("session_end"), "actions"))
+    run_until_caught_up(sessions.writeStream.format("parquet").outputMode("append"),
+                        f"{out}/checkpoint", f"{out}/sessions")
+    return store.read_table(spark, f"{out}/sessions")

@@ -55,3 +55,14 @@ def test_stream_assembly_releases_only_batch_assembled_rows(spark, data_dir):
     assert got.items() <= want.items()
     quick = {r.tx_key for r in assembly.assembly_latency(spark, folder).collect() if r.latency_ms <= 3_600_000}
     assert quick <= set(got)
+
+
+def test_stream_sessions_are_the_closed_batch_sessions(spark, data_dir):
+    from eventfold.plans import reports
+    folder = f"{data_dir}/sf0.01"
+    streamed = {tuple(r) for r in jobs.stream_owner_sessions(spark, folder).collect()}
+    batch = {tuple(r) for r in reports.owner_sessions(spark, folder).collect()}
+    assert streamed <= batch
+    newest = max(r[2] for r in batch)
+    # Sessions missing from the stream are still open when input ends.
+    assert all(r[2] > newest - __import__("datetime").timedelta(minutes=60) for r in batch - streamed)
