@@ -1,5 +1,7 @@
 """Streaming jobs end equal to their batch counterparts."""
 
+import datetime
+
 import pytest
 
 from models import canonical
@@ -65,4 +67,4 @@ def test_stream_sessions_are_the_closed_batch_sessions(spark, data_dir):
     assert streamed <= batch
     newest = max(r[2] for r in batch)
     # Sessions missing from the stream are still open when input ends.
-    assert all(r[2] > newest - __import__("datetime").timedelta(minutes=60) for r in batch - streamed)
+    assert all(r[2] > newest - datetime.timedelta(minutes=60) for r in batch - streamed)
