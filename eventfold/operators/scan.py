@@ -76,6 +76,6 @@ def seq_block(seq: str = "seq", width: int | None = None) -> Column:
     return F.floor(F.col(seq) / F.lit(width or DEFAULT_WIDTH)).cast("long")
 
 
-def time_block(ts: str, seconds: int = 7 * 24 * 3600) -> Column:
+def time_block(ts: str, seconds: int = 3600) -> Column:
     """Block number of a timestamp: whole periods of ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")

@@ -106,12 +106,14 @@ def owner_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def owner_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30,
-                   block_seconds: int = 7 * 24 * 3600) -> DataFrame:
+                   block_seconds: int = 3600) -> DataFrame:
     """Each owner's valid actions cut into sessions at gaps over ``gap_minutes``.
 
-    The previous action per owner comes from a blocked scan over time, so an
-    owner with a huge share of the log is spread over many tasks; session
-    numbers are a blocked running count of session starts.
+    The previous action per owner comes from a blocked scan over hourly
+    blocks of time, so an owner with a huge share of the log is spread over
+    many tasks (one per hour of activity) and the carried summary has one row
+    per owner and hour; session numbers are a blocked running count of
+    session starts.
     """
     actions = valid_actions(spark, folder, ["seq", "owner_id", "logged_at"])
     order = ["logged_at", "seq"]
