@@ -48,9 +48,14 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
     actions = classified.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS)
     lifecycle = store.cut_lineage(rp.item_lifecycle(actions))
     judged = rp.judge_targets(actions, lifecycle)
-    facts = rp.replayed_facts(actions, lifecycle, judged)
-    ordered = facts.repartitionByRange("owner_id", "seq").sortWithinPartitions("owner_id", "seq", "entity", "name")
-    store.write_table(ordered, f"{out}/transactions")
+    # Range partitioning samples its input in a separate job; keeping the facts
+    # for the duration of the write stops that job from recomputing the replay.
+    facts = rp.replayed_facts(actions, lifecycle, judged).persist()
+    try:
+        ordered = facts.repartitionByRange("owner_id", "seq").sortWithinPartitions("owner_id", "seq", "entity", "name")
+        store.write_table(ordered, f"{out}/transactions")
+    finally:
+        facts.unpersist()
     rejected = judged.filter(~F.col("accepted") & ((F.col("type") != rp.DELETE) | F.col("id").isNull()))
     dead = (classified.filter(F.col("reason").isNotNull()).select("seq", "owner_id", "reason", "payload")
             .unionByName(rejected.select("seq", "owner_id", "reason", F.lit(None).cast("string").alias("payload"))))
