@@ -21,10 +21,13 @@ def by_record(df: DataFrame, key: str = "seq") -> DataFrame:
     """Hash-partition a raw log by record key before parsing it.
 
     Copies of a record land in one partition, so :func:`distinct_records`
-    after the parse needs no second shuffle, and the parse runs in as many
-    tasks as there are shuffle partitions even when the log is a handful of
-    large files.  The partition count is explicit so adaptive execution keeps
-    it instead of merging the parse back into a few tasks.
+    after the parse needs no second shuffle, and the parse runs in many tasks
+    even when the log is a handful of large files.  The partition count is
+    explicit, so adaptive execution does not merge the parse back into a few
+    tasks: ``spark.sql.shuffle.partitions``, capped at four waves of the
+    cluster's task slots.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, key)
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = spark.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(configured, 4 * slots)), key)
