@@ -56,7 +56,7 @@ def partition_by_owner(spark: SparkSession, folder: str, partitions: int = 8,
 
     Within a partition, records are in seq order; ``out_offset`` is the
     position in that partition, a blocked running count, so a partition
-    holding a hot owner is still numbered by many tasks.
+    holding a hot owner is still numbered -- and written -- by many tasks.
     """
     out = out or store.run_folder(spark, "partition_by_owner")
     txs = valid_transactions(spark, folder, ["seq", "tx_key", "owner_id", "logged_at", "facts"])
@@ -64,7 +64,15 @@ def partition_by_owner(spark: SparkSession, folder: str, partitions: int = 8,
     numbered = blocked_scan(placed, ["out_partition"], ["seq"], seq_block("seq"),
                             {"out_offset": ("sum", F.lit(1))})
     numbered = numbered.withColumn("out_offset", (F.col("out_offset") - 1).cast("long"))
-    (numbered.repartition(partitions, "out_partition").sortWithinPartitions("seq")
-     .write.mode("overwrite").partitionBy("out_partition").parquet(f"{out}/transactions"))
+    # Range partitioning on (out_partition, seq) lets several tasks write one
+    # output partition as consecutive, seq-ordered files, so the partition of a
+    # hot owner is not written by a single task.  It samples its input first,
+    # so the numbered rows are kept for the write.
+    numbered = numbered.persist()
+    try:
+        (numbered.repartitionByRange("out_partition", "seq").sortWithinPartitions("out_partition", "seq")
+         .write.mode("overwrite").partitionBy("out_partition").parquet(f"{out}/transactions"))
+    finally:
+        numbered.unpersist()
     return store.read_table(spark, f"{out}/transactions").select(
         "seq", "tx_key", "owner_id", F.col("out_partition").cast("int"), "out_offset")

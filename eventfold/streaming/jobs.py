@@ -117,7 +117,8 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
 
 def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     from eventfold.streaming.stateful import replay_owners
-    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch).dropDuplicates(["seq"]))
+    # No global de-duplication: each owner's state skips seqs it has applied.
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
     return replay_owners(actions.filter(F.col("reason").isNull()).select("seq", "owner_id", "type", "text", "id"))
 
 
@@ -176,7 +177,8 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
 
 def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     from eventfold.streaming.stateful import fold_entities
-    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch).dropDuplicates(["seq"]))
+    # No global de-duplication: each entity's state skips seqs it has applied.
+    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch))
     facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
     return fold_entities(facts.select(*FACT_COLUMNS))
 

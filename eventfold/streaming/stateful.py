@@ -2,8 +2,10 @@
 
 Both run with ``applyInPandasWithState``: Spark shuffles each micro-batch by
 key, hands each key's new records to a small pandas step together with that
-key's stored state, and checkpoints the state in the state store.  Records
-older than the last one applied for the key are diverted, never applied.
+key's stored state, and checkpoints the state in the state store.  Each key
+remembers the last seq it applied, so a redelivered copy is skipped without a
+global record of every seq, and records older than that are diverted, never
+applied.
 """
 
 from __future__ import annotations
@@ -44,7 +46,9 @@ def _replay_owner(key, batches, state):
         s, t = int(r.seq), r.type
         text = None if pd.isna(r.text) else r.text
         target = None if pd.isna(r.id) else r.id
-        if last is not None and s <= last:
+        if last is not None and s == last:
+            continue  # a redelivered copy of the record just applied
+        if last is not None and s < last:
             emit("dead", s, type=t, id=target, reason="out_of_order")
             continue
         last = s
@@ -103,7 +107,8 @@ def _fold_entity(key, batches, state):
     entity = key[0]
     fields, last = (dict(state.get[0] or {}), state.get[1]) if state.exists else ({}, None)
     rows = []
-    facts = pd.concat(list(batches)).sort_values(["seq", "pos"])
+    # Copies of a transaction in the same batch repeat (seq, pos); keep one.
+    facts = pd.concat(list(batches)).drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
     for seq, group in facts.groupby("seq", sort=True):
         seq = int(seq)
         if last is not None and seq <= last:
