@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators import replay as rp
-from eventfold.plans.replay import _replay
+from eventfold.plans.replay import replay_inputs
 from eventfold.sources import store
 
 CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -77,7 +77,7 @@ def completion_propensity(spark: SparkSession, folder: str, out: str | None = No
     Writes the fitted model and the scored items under ``out``.
     """
     out = out or store.run_folder(spark, "completion_propensity")
-    actions, lifecycle = _replay(spark, folder, keep=True)
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
     items = rp.lifecycle_columns(lifecycle).join(
         lifecycle.select("entity", "text"), "entity")
     train, scoring = training_and_scoring(items)

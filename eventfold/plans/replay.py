@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.text import normalize_text
 from eventfold.operators import replay as rp
+from eventfold.operators.decode import classify_actions
+from eventfold.operators.records import by_record, distinct_records
 from eventfold.plans.common import valid_actions
 from eventfold.sources import store, tables
 
 REPLAY_COLUMNS = ["seq", "owner_id", "type", "text", "id", "logged_at"]
 
 
-def _replay(spark: SparkSession, folder: str, keep: bool = False):
+def replay_inputs(spark: SparkSession, folder: str, keep: bool = False):
     """Valid actions and the item lifecycle.
 
     The decoded actions feed several branches of the replay, so they are
@@ -28,7 +30,7 @@ def _replay(spark: SparkSession, folder: str, keep: bool = False):
 
 def item_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """When each item was added, first completed and removed."""
-    _, lifecycle = _replay(spark, folder)
+    _, lifecycle = replay_inputs(spark, folder)
     return rp.lifecycle_columns(lifecycle)
 
 
@@ -40,8 +42,6 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
     partitions, and diverts invalid and rejected actions to a dead-letter table.
     """
     out = out or store.run_folder(spark, "actions_to_transactions")
-    from eventfold.operators.decode import classify_actions
-    from eventfold.operators.records import by_record, distinct_records
     classified = distinct_records(classify_actions(by_record(tables.action_log(spark, folder))).select(
         *REPLAY_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
     classified = store.cut_lineage(classified)
@@ -66,20 +66,20 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
 
 def complete_all(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete-all as one complete per live, incomplete item of its owner."""
-    _, lifecycle = _replay(spark, folder)
+    _, lifecycle = replay_inputs(spark, folder)
     return rp.bulk_expansions(lifecycle, rp.COMPLETE_ALL)
 
 
 def clear_completed(spark: SparkSession, folder: str) -> DataFrame:
     """Each clear-completed as one delete per live, completed item of its owner."""
-    _, lifecycle = _replay(spark, folder)
+    _, lifecycle = replay_inputs(spark, folder)
     return rp.bulk_expansions(lifecycle, rp.CLEAR_COMPLETED)
 
 
 def todo_items_current(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The current to-do list: one row per live item, written as the current item table."""
     out = out or store.run_folder(spark, "todo_items_current")
-    actions, lifecycle = _replay(spark, folder, keep=True)
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
     items = rp.current_items(lifecycle, rp.judge_targets(actions, lifecycle))
     store.write_table(items, f"{out}/todo_items")
     return store.read_table(spark, f"{out}/todo_items")
@@ -87,13 +87,13 @@ def todo_items_current(spark: SparkSession, folder: str, out: str | None = None)
 
 def owner_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner: items added, live, active, completed and removed at the end of the log."""
-    _, lifecycle = _replay(spark, folder)
+    _, lifecycle = replay_inputs(spark, folder)
     return rp.owner_counts(lifecycle)
 
 
 def rejected_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targeted actions that name no live item of their owner, with why."""
-    actions, lifecycle = _replay(spark, folder, keep=True)
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
     judged = rp.judge_targets(actions, lifecycle)
     return judged.filter(~F.col("accepted")).select("seq", "owner_id", "type", "id", "reason")
 
@@ -122,7 +122,7 @@ def edits_after_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_live_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live and completed items at the end of each UTC day, with daily adds and removals."""
-    actions, lifecycle = _replay(spark, folder, keep=True)
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
     flat = rp.lifecycle_columns(lifecycle)
     born = F.to_date("born_at")
     done = F.to_date("done_at")
@@ -150,7 +150,7 @@ def daily_live_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def completion_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each day's new items completed within seven days."""
-    flat = rp.lifecycle_columns(_replay(spark, folder)[1])
+    flat = rp.lifecycle_columns(replay_inputs(spark, folder)[1])
     in_week = F.col("done_at").isNotNull() & (F.col("done_at") <= F.col("born_at") + F.expr("INTERVAL 7 DAYS"))
     return (flat.groupBy(F.to_date("born_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("added"), F.count(F.when(in_week, 1)).alias("done_7d"))
@@ -160,7 +160,7 @@ def completion_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
 def completion_time_quantiles(spark: SparkSession, folder: str,
                               quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of hours from add to completion (rank error well under 1%)."""
-    flat = rp.lifecycle_columns(_replay(spark, folder)[1]).filter(F.col("done_at").isNotNull())
+    flat = rp.lifecycle_columns(replay_inputs(spark, folder)[1]).filter(F.col("done_at").isNotNull())
     hours = (F.unix_micros("done_at") - F.unix_micros("born_at")) / F.lit(3_600_000_000.0)
     stats = flat.agg(F.percentile_approx(hours, list(quantiles), 10_000).alias("hours"),
                      F.count(F.lit(1)).alias("items"))
@@ -173,7 +173,7 @@ def completion_time_quantiles(spark: SparkSession, folder: str,
 
 def duplicate_item_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Owners with several live items saying the same thing, ignoring case and spacing."""
-    actions, lifecycle = _replay(spark, folder, keep=True)
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
     items = rp.current_items(lifecycle, rp.judge_targets(actions, lifecycle))
     normalized = items.select("owner_id", "entity", normalize_text(F.col("text")).alias("norm_text"))
     return (normalized.filter(F.col("norm_text").isNotNull())

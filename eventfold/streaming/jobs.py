@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.decode import classify_actions, classify_entity_records, classify_transactions
+from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
+                                        parse_fact)
 from eventfold.operators.facts import explode_facts
 from eventfold.operators.gather import gather_entities
 from eventfold.operators.state import FACT_COLUMNS, fact_cells, state_from_cells
 from eventfold.sources import store
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, table_stream
+from eventfold.streaming.stateful import assemble_groups, fold_entities, replay_owners
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -116,7 +118,6 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
 
 
 def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    from eventfold.streaming.stateful import replay_owners
     # No global de-duplication: each owner's state skips seqs it has applied.
     actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
     return replay_owners(actions.filter(F.col("reason").isNull()).select("seq", "owner_id", "type", "text", "id"))
@@ -176,7 +177,6 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
 
 
 def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    from eventfold.streaming.stateful import fold_entities
     # No global de-duplication: each entity's state skips seqs it has applied.
     txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch))
     facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
@@ -216,8 +216,6 @@ def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | No
     Facts are checked in the JVM before the keyed step, which only counts
     positions and texts per transaction key.
     """
-    from eventfold.operators.decode import parse_fact
-    from eventfold.streaming.stateful import assemble_groups
     out = out or store.run_folder(spark, "stream_assemble_transactions")
     records = table_stream(spark, folder, "fact_log", files_per_batch)
     records = records.withColumn("valid", parse_fact(F.col("fact")).isNotNull())
