@@ -133,14 +133,16 @@ def full_updates(facts: DataFrame, width: int | None = None) -> DataFrame:
     """
     events, names = _cell_events(facts)
     touches = facts.select("seq", "entity").distinct()
-    points = (touches.join(names, "entity")
-              .select("entity", "name", "seq", F.lit(AFTER_ALL).alias("pos"), F.lit(2).alias("tie")))
+    after = [F.lit(AFTER_ALL).alias("pos"), F.lit(2).alias("tie")]
+    # One point per touch and field, plus a name-less point per touch, so every
+    # touched (seq, entity) reaches the final grouping even with no fields.
+    points = (touches.join(names, "entity").select("entity", "name", "seq", *after)
+              .unionByName(touches.select("entity", F.lit(None).cast("string").alias("name"), "seq", *after)))
     cells = _scan_cells(events, points, width)
-    live = F.when(F.col("last")["kind"] == VALUE_ASSERTION,
+    live = F.when(F.col("name").isNotNull() & (F.col("last")["kind"] == VALUE_ASSERTION),
                   F.struct(F.col("name"), F.col("last")["value_json"].alias("value")))
     maps = cells.groupBy("seq", "entity").agg(F.collect_list(live).alias("entries"))
-    return (touches.join(maps, ["seq", "entity"], "left")
-            .select("seq", "entity", _sorted_map(F.coalesce(F.col("entries"), F.array())).alias("fields")))
+    return maps.select("seq", "entity", _sorted_map(F.col("entries")).alias("fields"))
 
 
 def expand_retractions(facts: DataFrame, width: int | None = None) -> DataFrame:
