@@ -47,19 +47,22 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
     classified = store.cut_lineage(classified)
     actions = classified.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS)
     lifecycle = store.cut_lineage(rp.item_lifecycle(actions))
-    judged = rp.judge_targets(actions, lifecycle)
-    # Range partitioning samples its input in a separate job; keeping the facts
-    # for the duration of the write stops that job from recomputing the replay.
+    # The judged targets feed both the facts and the dead letters, and range
+    # partitioning samples its input in a separate job; keeping both for the
+    # duration of the writes stops either from recomputing the replay.
+    judged = rp.judge_targets(actions, lifecycle).persist()
     facts = rp.replayed_facts(actions, lifecycle, judged).persist()
     try:
         ordered = facts.repartitionByRange("owner_id", "seq").sortWithinPartitions("owner_id", "seq", "entity", "name")
         store.write_table(ordered, f"{out}/transactions")
+        rejected = judged.filter(~F.col("accepted") & ((F.col("type") != rp.DELETE) | F.col("id").isNull()))
+        dead = (classified.filter(F.col("reason").isNotNull()).select("seq", "owner_id", "reason", "payload")
+                .unionByName(rejected.select("seq", "owner_id", "reason",
+                                             F.lit(None).cast("string").alias("payload"))))
+        store.write_table(dead, f"{out}/dead_letters")
     finally:
         facts.unpersist()
-    rejected = judged.filter(~F.col("accepted") & ((F.col("type") != rp.DELETE) | F.col("id").isNull()))
-    dead = (classified.filter(F.col("reason").isNotNull()).select("seq", "owner_id", "reason", "payload")
-            .unionByName(rejected.select("seq", "owner_id", "reason", F.lit(None).cast("string").alias("payload"))))
-    store.write_table(dead, f"{out}/dead_letters")
+        judged.unpersist()
     return store.read_table(spark, f"{out}/transactions").select(
         "tx_id", "seq", "owner_id", "kind", "entity", "name", "value_json")
 
