@@ -95,35 +95,45 @@ def classify_actions(raw: DataFrame) -> DataFrame:
     return typed
 
 
-def _fact_is_valid(f: Column) -> Column:
+def _with_attribute(kinds: dict[str, list[str]]) -> list[str]:
+    return [k for k, props in kinds.items() if "attribute" in props]
+
+
+def _with_value(kinds: dict[str, list[str]]) -> list[str]:
+    return [k for k, props in kinds.items() if "value" in props]
+
+
+def _fact_is_valid(f: Column, kinds: dict[str, list[str]] | None = None) -> Column:
     """Whether one element of a transaction's facts array is a well-formed fact."""
     tag_value = field(f, '$["@type"]')
     tag = F.when(json_kind(tag_value) == "string", F.try_variant_get(tag_value, "$", "string"))
     keys = object_keys(f)
-    allowed = _allowed(FACT_PROPERTIES, tag)
+    kinds = kinds or FACT_PROPERTIES
+    allowed = _allowed(kinds, tag)
     attribute = field(f, "$.attribute")
     attr_keys = object_keys(attribute)
     attr_ok = ((json_kind(attribute) == "object")
                & (json_kind(field(attribute, "$.name")) == "string")
                & (F.size(F.array_except(attr_keys, F.array(*[F.lit(p) for p in ATTRIBUTE_PROPERTIES]))) == 0))
-    needs_attribute = tag.isin(VALUE_ASSERTION, ATTRIBUTE_RETRACTION)
+    needs_attribute = tag.isin(*_with_attribute(kinds))
     ok = ((json_kind(f) == "object")
-          & tag.isin(*FACT_PROPERTIES)
+          & tag.isin(*kinds)
           & (json_kind(field(f, "$.entity")) == "string")
           & (F.size(F.array_except(keys, allowed)) == 0)
           & (~needs_attribute | attr_ok))
     return F.coalesce(ok, F.lit(False))
 
 
-def fact_struct(f: Column) -> Column:
+def fact_struct(f: Column, kinds: dict[str, list[str]] | None = None) -> Column:
     """One valid fact VARIANT as the FACT struct.
 
     ``value_json`` is canonical JSON text for assertions (an absent value is
     the text null) and SQL null for both kinds of retraction.
     """
     tag = F.try_variant_get(f, '$["@type"]', "string")
-    is_assertion = tag == VALUE_ASSERTION
-    keeps_attribute = tag != ENTITY_RETRACTION
+    kinds = kinds or FACT_PROPERTIES
+    is_assertion = tag.isin(*_with_value(kinds))
+    keeps_attribute = tag.isin(*_with_attribute(kinds))
     return F.struct(
         tag.alias("kind"),
         F.try_variant_get(f, "$.entity", "string").alias("entity"),
@@ -134,18 +144,21 @@ def fact_struct(f: Column) -> Column:
     )
 
 
-def parse_fact(text: Column) -> Column:
+def parse_fact(text: Column, kinds: dict[str, list[str]] | None = None) -> Column:
     """A single fact's JSON text as the FACT struct; null when it is not a valid fact."""
     v = parse_strict(text)
-    return F.when(_fact_is_valid(v), fact_struct(v))
+    return F.when(_fact_is_valid(v, kinds), fact_struct(v, kinds))
 
 
-def classify_transactions(raw: DataFrame) -> DataFrame:
+def classify_transactions(raw: DataFrame, kinds: dict[str, list[str]] | None = None) -> DataFrame:
     """Add ``facts`` (ARRAY<FACT>, all elements in order) and ``reason`` to the raw tx log.
 
     ``reason`` is the first failed check: null_payload, bad_json, not_object,
     unknown_property (a top-level property other than facts), missing_facts
     (absent or not an array), bad_fact (any element not a well-formed fact).
+    ``kinds`` maps each accepted fact tag to its allowed properties (default:
+    the three standard kinds); a kind listing "attribute" must carry an
+    attribute object, and one listing "value" keeps its value as JSON text.
     """
     v = F.col("_v")
     parsed = raw.withColumn("_v", parse_strict(F.col("payload")))
@@ -156,7 +169,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         json_kind(field(v, "$.facts")).alias("_facts_kind"),
         F.try_variant_get(v, "$.facts", "array<variant>").alias("_elements"),
     )
-    checked = parts.withColumn("_bad_fact", F.exists(F.col("_elements"), lambda f: ~_fact_is_valid(f)))
+    checked = parts.withColumn("_bad_fact", F.exists(F.col("_elements"), lambda f: ~_fact_is_valid(f, kinds)))
     reason = (F.when(F.col("payload").isNull(), "null_payload")
               .when(v.isNull(), "bad_json")
               .when(F.col("_kind") != "object", "not_object")
@@ -166,7 +179,8 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     typed = checked.withColumn("reason", reason)
     return typed.select(
         *raw.columns, "reason",
-        F.when(F.col("reason").isNull(), F.transform(F.col("_elements"), fact_struct)).alias("facts"))
+        F.when(F.col("reason").isNull(), F.transform(F.col("_elements"), lambda f: fact_struct(f, kinds)))
+        .alias("facts"))
 
 
 def distinct_facts(facts: Column) -> Column:

@@ -31,10 +31,11 @@ def valid_actions(spark: SparkSession, folder: str, columns: list[str] | None =
     return only_valid(distinct_records(classified.select(*columns, "reason")))
 
 
-def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None,
+                       kinds: dict[str, list[str]] | None = None) -> DataFrame:
     """Valid transactions with ``facts`` ARRAY<FACT> (all elements, in order), one row per seq."""
     columns = columns or TX_COLUMNS
-    classified = classify_transactions(by_record(tables.tx_log(spark, folder)))
+    classified = classify_transactions(by_record(tables.tx_log(spark, folder)), kinds)
     return only_valid(distinct_records(classified.select(*columns, "reason")))
 
 

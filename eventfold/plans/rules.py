@@ -21,9 +21,14 @@ def derive_with_rules(spark: SparkSession, folder: str, rules: dict[str, Rule] |
     return explode_facts(txs, keep=["tx_id", "seq", "owner_id"]).drop("pos")
 
 
-def fold_with_rules(spark: SparkSession, folder: str, rules: dict[str, FoldRule] | None = None) -> DataFrame:
-    """Stage 2 over the transaction log with the given fold rules (default: the three fact kinds)."""
-    txs = valid_transactions(spark, folder, ["seq", "tx_key", "owner_id", "facts"])
+def fold_with_rules(spark: SparkSession, folder: str, rules: dict[str, FoldRule] | None = None,
+                    kinds: dict[str, list[str]] | None = None) -> DataFrame:
+    """Stage 2 over the transaction log with the given fold rules (default: the three fact kinds).
+
+    ``kinds`` declares the properties of any new fact kinds so the decoder
+    accepts them instead of rejecting their transactions.
+    """
+    txs = valid_transactions(spark, folder, ["seq", "tx_key", "owner_id", "facts"], kinds)
     return gather_with_rules(txs, rules if rules is not None else DEFAULT_FOLD)
 
 

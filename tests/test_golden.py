@@ -137,3 +137,21 @@ def test_transaction_rejection_reasons(spark):
     assert {r.payload: r.reason for r in df.collect()} == bad
     missing_value = df.filter(F.col("seq") == len(bad) - 1).first().facts[0]
     assert missing_value.value_json == "null"
+
+
+def test_new_fact_kind_through_decoder_and_fold(spark):
+    from eventfold.operators.decode import FACT_PROPERTIES
+    from eventfold.operators.gather import DEFAULT_FOLD, gather_with_rules, set_field
+    kinds = {**FACT_PROPERTIES, "value-default": ["@type", "entity", "attribute", "value"]}
+    rules = {**DEFAULT_FOLD,
+             "value-default": lambda m, f: F.when(m[f["name"]].isNull(), set_field(m, f["name"], f["value_json"]))
+             .otherwise(m)}
+    default = {"@type": "value-default", "entity": "e", "attribute": {"name": "text"}, "value": "b"}
+    payloads = [[A("e", "text", "a"), default, dict(default, attribute={"name": "done"}, value=True)]]
+    rows = [(i, "k", 1, json.dumps({"facts": f})) for i, f in enumerate(payloads)]
+    raw = spark.createDataFrame(rows, "seq long, tx_key string, owner_id long, payload string")
+    assert classify_transactions(raw).first().reason == "bad_fact"
+    txs = classify_transactions(raw, kinds)
+    assert txs.first().reason is None
+    out = gather_with_rules(txs.select("seq", "facts"), rules).first()
+    assert out.fields == {"text": '"a"', "done": "true"}
