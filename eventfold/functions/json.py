@@ -40,12 +40,6 @@ def field(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def string_field(value: Column, path: str) -> Column:
-    """The JSON string at ``path``, decoded; null when absent, null or not a string."""
-    inner = field(value, path)
-    return F.when(json_kind(inner) == "string", F.try_variant_get(inner, "$", "string"))
-
-
 def object_keys(value: Column) -> Column:
     """Keys of a JSON object VARIANT as ARRAY<STRING>; null for other kinds."""
     return F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
@@ -62,11 +56,6 @@ def object_as_json_map(value: Column) -> Column:
     return F.transform_values(as_map, lambda k, v: F.to_json(v))
 
 
-def canonical_json(text: Column) -> Column:
-    """Canonical form of JSON text, for comparing values as parsed JSON."""
-    return F.to_json(F.try_parse_json(text))
-
-
 def fits_type(value_json: Column, spark_type: Column) -> Column:
     """Whether non-null JSON text fits a catalog ``spark_type``.
 
