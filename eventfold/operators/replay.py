@@ -113,7 +113,7 @@ def lifecycle_columns(lifecycle: DataFrame) -> DataFrame:
         F.col("dead.at").alias("dead_at"))
 
 
-def judge_targets(actions: DataFrame, lifecycle: DataFrame) -> DataFrame:
+def target_outcomes(actions: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """Every targeted action (delete, edit, complete) with ``accepted`` and ``reason``.
 
     An action is accepted when its id is an item its own owner added before it
@@ -145,18 +145,18 @@ def _fact_row(seq: Column, owner: Column, kind: str, entity: Column, name, value
             (value_json if isinstance(value_json, Column) else F.lit(value_json)).cast("string").alias("value_json")]
 
 
-def replayed_facts(actions: DataFrame, lifecycle: DataFrame, judged: DataFrame) -> DataFrame:
+def replayed_facts(actions: DataFrame, lifecycle: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The facts the replay emits: tx_id, seq, owner_id, kind, entity, name, value_json."""
     seq, owner = F.col("seq"), F.col("owner_id")
     adds = actions.filter(F.col("type") == ADD)
     add_text = adds.select(*_fact_row(seq, owner, VALUE_ASSERTION, default_entity_id(), "text",
                                       json_string(F.col("text"))))
     add_done = adds.select(*_fact_row(seq, owner, VALUE_ASSERTION, default_entity_id(), "completed", "false"))
-    edits = judged.filter((F.col("type") == EDIT) & F.col("accepted")).select(
+    edits = outcomes.filter((F.col("type") == EDIT) & F.col("accepted")).select(
         *_fact_row(seq, owner, VALUE_ASSERTION, F.col("id"), "text", json_string(F.col("text"))))
-    completes = judged.filter((F.col("type") == COMPLETE) & F.col("accepted")).select(
+    completes = outcomes.filter((F.col("type") == COMPLETE) & F.col("accepted")).select(
         *_fact_row(seq, owner, VALUE_ASSERTION, F.col("id"), "completed", "true"))
-    deletes = judged.filter((F.col("type") == DELETE) & F.col("id").isNotNull()).select(
+    deletes = outcomes.filter((F.col("type") == DELETE) & F.col("id").isNotNull()).select(
         *_fact_row(seq, owner, ENTITY_RETRACTION, F.col("id"), None, None))
     bulk_done = lifecycle.filter(F.col("done_by") == "all").select(
         *_fact_row(F.col("done.seq"), owner, VALUE_ASSERTION, F.col("entity"), "completed", "true"))
@@ -178,9 +178,9 @@ def bulk_expansions(lifecycle: DataFrame, which: str) -> DataFrame:
                        F.lit(tag).alias("type"), F.col("entity").alias("id"))
 
 
-def current_items(lifecycle: DataFrame, judged: DataFrame) -> DataFrame:
+def current_items(lifecycle: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Live items after the last action: text from the add or last accepted edit."""
-    accepted = judged.filter(F.col("accepted") & F.col("type").isin(EDIT, COMPLETE))
+    accepted = outcomes.filter(F.col("accepted") & F.col("type").isin(EDIT, COMPLETE))
     per_item = accepted.groupBy(F.col("id").alias("entity")).agg(
         F.max(F.when(F.col("type") == EDIT, F.struct(F.col("seq"), F.col("text")))).alias("last_edit"),
         F.max("seq").alias("last_touch"))

@@ -47,22 +47,22 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
     classified = store.cut_lineage(classified)
     actions = classified.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS)
     lifecycle = store.cut_lineage(rp.item_lifecycle(actions))
-    # The judged targets feed both the facts and the dead letters, and range
+    # The target outcomes feed both the facts and the dead letters, and range
     # partitioning samples its input in a separate job; keeping both for the
     # duration of the writes stops either from recomputing the replay.
-    judged = rp.judge_targets(actions, lifecycle).persist()
-    facts = rp.replayed_facts(actions, lifecycle, judged).persist()
+    outcomes = rp.target_outcomes(actions, lifecycle).persist()
+    facts = rp.replayed_facts(actions, lifecycle, outcomes).persist()
     try:
         ordered = facts.repartitionByRange("owner_id", "seq").sortWithinPartitions("owner_id", "seq", "entity", "name")
         store.write_table(ordered, f"{out}/transactions")
-        rejected = judged.filter(~F.col("accepted") & ((F.col("type") != rp.DELETE) | F.col("id").isNull()))
+        rejected = outcomes.filter(~F.col("accepted") & ((F.col("type") != rp.DELETE) | F.col("id").isNull()))
         dead = (classified.filter(F.col("reason").isNotNull()).select("seq", "owner_id", "reason", "payload")
                 .unionByName(rejected.select("seq", "owner_id", "reason",
                                              F.lit(None).cast("string").alias("payload"))))
         store.write_table(dead, f"{out}/dead_letters")
     finally:
         facts.unpersist()
-        judged.unpersist()
+        outcomes.unpersist()
     return store.read_table(spark, f"{out}/transactions").select(
         "tx_id", "seq", "owner_id", "kind", "entity", "name", "value_json")
 
@@ -83,7 +83,7 @@ def todo_items_current(spark: SparkSession, folder: str, out: str | None = None)
     """The current to-do list: one row per live item, written as the current item table."""
     out = out or store.run_folder(spark, "todo_items_current")
     actions, lifecycle = replay_inputs(spark, folder, keep=True)
-    items = rp.current_items(lifecycle, rp.judge_targets(actions, lifecycle))
+    items = rp.current_items(lifecycle, rp.target_outcomes(actions, lifecycle))
     store.write_table(items, f"{out}/todo_items")
     return store.read_table(spark, f"{out}/todo_items")
 
@@ -97,8 +97,8 @@ def owner_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targeted actions that name no live item of their owner, with why."""
     actions, lifecycle = replay_inputs(spark, folder, keep=True)
-    judged = rp.judge_targets(actions, lifecycle)
-    return judged.filter(~F.col("accepted")).select("seq", "owner_id", "type", "id", "reason")
+    outcomes = rp.target_outcomes(actions, lifecycle)
+    return outcomes.filter(~F.col("accepted")).select("seq", "owner_id", "type", "id", "reason")
 
 
 def edits_after_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def completion_time_quantiles(spark: SparkSession, folder: str,
 def duplicate_item_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Owners with several live items saying the same thing, ignoring case and spacing."""
     actions, lifecycle = replay_inputs(spark, folder, keep=True)
-    items = rp.current_items(lifecycle, rp.judge_targets(actions, lifecycle))
+    items = rp.current_items(lifecycle, rp.target_outcomes(actions, lifecycle))
     normalized = items.select("owner_id", "entity", normalize_text(F.col("text")).alias("norm_text"))
     return (normalized.filter(F.col("norm_text").isNotNull())
             .groupBy("owner_id", "norm_text")

@@ -149,7 +149,7 @@ ASSEMBLY_COLUMNS = [f.split()[0] for f in ASSEMBLY_OUT.split(", ")]
 EXPIRY_MS = 3_600_000
 
 
-def group_verdict(pos, counts, texts, valid):
+def completeness(pos, counts, texts, valid):
     """(fact_count, reason) of a group of loose facts; reason is None when it is complete."""
     declared = {c for c in counts if c is not None}
     if len(declared) != 1:
@@ -173,7 +173,7 @@ def _assemble_group(key, batches, state):
     tx_key = key[0]
     if state.hasTimedOut:
         seqs, pos, counts, texts, valid, owner, first_at, last_at = state.get
-        n, reason = group_verdict(pos, counts, texts, valid)
+        n, reason = completeness(pos, counts, texts, valid)
         state.remove()
         yield pd.DataFrame([dict(out="pending", tx_key=tx_key, owner_id=owner, fact_count=n,
                                  facts=[t for _, t in sorted(zip(pos, texts))], released_seq=None,
@@ -199,7 +199,7 @@ def _assemble_group(key, batches, state):
             owner = int(r.owner_id) if owner is None else min(owner, int(r.owner_id))
             first_at = r.logged_at if first_at is None else min(first_at, r.logged_at)
             last_at = r.logged_at if last_at is None else max(last_at, r.logged_at)
-    n, reason = group_verdict(pos, counts, texts, valid)
+    n, reason = completeness(pos, counts, texts, valid)
     if reason is None:
         state.remove()
         yield pd.DataFrame([dict(out="released", tx_key=tx_key, owner_id=owner, fact_count=n,
