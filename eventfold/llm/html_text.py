@@ -50,7 +50,13 @@ class PageLines(HTMLParser):
         self.text: list[str] = []
         self.n_tags = self.linked = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers of the source are not needed."""
+        return j
+
     def end_line(self) -> None:
+        if not self.text:
+            return
         text = " ".join("".join(self.text).split())
         if text:
             _, other, _, element = self.stack[-1]
@@ -136,7 +142,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    page.pop_to(1)
+    page.pop_to(0)
     lines = page.lines
     if not lines:
         return ""
@@ -147,15 +153,14 @@ def main_text(html: str | None) -> str:
     if not allowed.any():
         return ""
     dense = allowed & (smooth >= min(smooth[allowed].mean(), smooth[allowed].max()))
-    size = np.zeros(len(page.parents))
-    votes = np.zeros(len(page.parents))
-    for (text, _, _, element, _), yes, vote in zip(lines, allowed, dense):
+    size, votes = [0] * len(page.parents), [0] * len(page.parents)
+    for (text, _, _, element, yes), vote in zip(lines, dense.tolist()):
         size[element] += len(text) * yes
         votes[element] += len(text) * vote
     for i in range(len(size) - 1, 0, -1):
         size[page.parents[i]] += size[i]
         votes[page.parents[i]] += votes[i]
-    region = int(np.flatnonzero(votes >= 0.8 * votes[0])[-1])
+    region = max(i for i, held in enumerate(votes) if held >= 0.8 * votes[0])
     inside, above = region, region
     while above and above not in articles:
         above = page.parents[above]

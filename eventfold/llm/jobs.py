@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import html_text, line_quality, mixing, simhash, token_counts
+from eventfold.llm import decontaminate, html_text, line_quality, mixing, simhash, token_counts
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -53,3 +53,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, one row per document and item."""
+    items = decontaminate.split_items(_table(spark, folder, "benchmark"))
+    found = decontaminate.find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), items)
+    return found.select("doc_id", F.inline("leaks"))
