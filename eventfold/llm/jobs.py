@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import decontaminate, html_text, line_quality, mixing, simhash, token_counts
+from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, simhash, token_counts
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -60,3 +60,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     items = decontaminate.split_items(_table(spark, folder, "benchmark"))
     found = decontaminate.find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), items)
     return found.select("doc_id", F.inline("leaks"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the base patterns, and all spans found."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.personal_spans(cut_lineage(personal_data.with_spans(docs).drop("text")))
+    base = F.filter("spans", lambda s: s["signature"].isNull())
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))
