@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,16 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         if state == seen or not state[0]:
             return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
         seen = state
+
+
+def merge_groups(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the groups of ``left`` and ``right`` elementwise; ``parent`` names each group by its smallest member."""
+    while True:
+        a, b = parent[left], parent[right]
+        apart = a != b
+        if not apart.any():
+            return parent
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (shorter := parent[parent]).tobytes() != parent.tobytes():
+            parent = shorter

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, simhash, token_counts
+from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, polytope, simhash, token_counts
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -71,3 +71,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label: links of every vector and the group that it belongs to."""
+    return polytope.vector_groups(_table(spark, folder, "embeddings"))

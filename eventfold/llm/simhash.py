@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.components import components
+from eventfold.llm.components import components, merge_groups
+from eventfold.llm.groups import whole_groups
 from eventfold.sources.store import cut_lineage
 
 BITS = 64
@@ -31,7 +32,6 @@ COMPARE_BELOW = 32
 # Fingerprints of one trie node that a task takes whole; larger nodes are split.
 NODE_LIMIT = 1_000_000
 SPLIT_BITS = 8
-ROWS_AT_ONCE = 500_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -60,19 +60,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return docs.select(F.col(id_col), simhash(F.col(text_col)).alias("fp"))
 
 
-def _merge(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the groups of ``left`` and ``right`` elementwise; ``parent`` names each group by its smallest member."""
-    while True:
-        a, b = parent[left], parent[right]
-        apart = a != b
-        if not apart.any():
-            return parent
-        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while (shorter := parent[parent]).tobytes() != parent.tobytes():
-            parent = shorter
-
-
 def trie_links(codes: np.ndarray, sides: np.ndarray, starts: np.ndarray, max_bits: int) -> np.ndarray:
     """For each code the smallest index of the codes it links to, directly or through others.
 
@@ -101,7 +88,7 @@ def trie_links(codes: np.ndarray, sides: np.ndarray, starts: np.ndarray, max_bit
         few = ((a1 - a0) * (b1 - b0) <= COMPARE_BELOW) | (depth == BITS)
         i, j = _all_pairs(nodes[:, few & ~alone])
         near = np.bitwise_count(codes[i] ^ codes[j]) <= max_bits
-        parent = _merge(parent, i[near], j[near])
+        parent = merge_groups(parent, i[near], j[near])
         a0, a1, b0, b1, used = nodes = nodes[:, ~few & ~alone]
         if not nodes.shape[1]:
             continue
@@ -128,28 +115,6 @@ def _all_pairs(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i[i < j], j[i < j]
 
 
-def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of about ``ROWS_AT_ONCE`` rows that end where a trie node ends."""
-    held: list[pa.RecordBatch] = []
-    rows = 0
-    for batch in batches:
-        node = batch["node"].to_numpy(zero_copy_only=False)
-        pair = batch["pair"].to_numpy(zero_copy_only=False)
-        changes = np.flatnonzero((node[1:] != node[:-1]) | (pair[1:] != pair[:-1])) + 1
-        if held and len(node):
-            before = held[-1].slice(held[-1].num_rows - 1)
-            if (before["node"][0].as_py(), before["pair"][0].as_py()) != (node[0], pair[0]):
-                changes = np.concatenate([[0], changes])
-        if rows + batch.num_rows >= ROWS_AT_ONCE and len(changes):
-            cut = int(changes[-1])
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, rows, batch = [], 0, batch.slice(cut)
-        if batch.num_rows:
-            held, rows = [*held, batch], rows + batch.num_rows
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_links(codes: DataFrame, max_bits: int = 3, node_limit: int = NODE_LIMIT) -> DataFrame:
     """Links (``a``, ``b``) that connect every two of the distinct fingerprints ``fp`` within ``max_bits`` bits.
 
@@ -179,10 +144,9 @@ def near_links(codes: DataFrame, max_bits: int = 3, node_limit: int = NODE_LIMIT
         (part > other).cast("int").alias("side"), "code")
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_nodes(batches):
-            node, pair, side = (table[c].to_numpy() for c in ("node", "pair", "side"))
+        for table, starts in whole_groups(batches, ["node", "pair"]):
+            node, side = table["node"].to_numpy(), table["side"].to_numpy()
             code = table["code"].to_numpy().view(np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], (node[1:] != node[:-1]) | (pair[1:] != pair[:-1]), [True]]))
             root = trie_links(code, side, starts, max_bits)
             linked = np.flatnonzero(root != np.arange(len(root)))
             by = (node[linked] % (max_bits + 1) * width).astype(np.uint64)
