@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, polytope, simhash, token_counts
+from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, polytope, repeats, simhash, token_counts
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -76,3 +76,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: links of every vector and the group that it belongs to."""
     return polytope.vector_groups(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a passage of 50 words or more that an earlier document has."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
