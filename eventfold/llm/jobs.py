@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import decontaminate, html_text, line_quality, mixing, personal_data, polytope, repeats, simhash, token_counts
+from eventfold.llm import (decontaminate, html_text, line_quality, mixing, personal_data, polytope, repeats, simhash,
+                           token_counts)
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -19,15 +20,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learned from three quarters of the labels.
+def _held_out() -> Column:
+    """Marks the quarter of the documents whose labels are kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> line_quality.LineModel:
+    """The quality classifier, learned from ``docs`` and three quarters of the labels."""
+    return line_quality.train(docs, _table(spark, folder, "labels").filter(~_held_out()))
 
-    ``held_out`` marks the documents whose label was kept from training.
-    """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; ``held_out`` marks those whose label the classifier never saw."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = line_quality.train(docs, _table(spark, folder, "labels").filter(~held_out))
-    scored = line_quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score")
+    scored = line_quality.score(docs, quality_model(spark, docs, folder)).select("doc_id", _held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
