@@ -46,30 +46,34 @@ def object_keys(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """Canonical JSON text of a VARIANT (SQL null stays SQL null)."""
-    return F.to_json(value)
+    """Canonical JSON text of a VARIANT (SQL null stays SQL null).
+
+    A whole number has one text however it is written: 100, 100.0 and 1e2 are
+    all ``100``.  (Numbers with an exponent are doubles, exact up to 2^53.)
+    """
+    number = F.when(F.schema_of_variant(value) == "DOUBLE", F.try_variant_get(value, "$", "double"))
+    whole = (number == F.floor(number)) & (F.abs(number) <= 2**53)
+    return F.when(whole, number.cast("decimal(20,0)").cast("string")).otherwise(F.to_json(value))
 
 
 def object_as_json_map(value: Column) -> Column:
     """A JSON object VARIANT as MAP<STRING, canonical JSON text>."""
     as_map = F.try_variant_get(value, "$", "map<string,variant>")
-    return F.transform_values(as_map, lambda k, v: F.to_json(v))
+    return F.transform_values(as_map, lambda k, v: json_text(v))
 
 
 def fits_type(value_json: Column, spark_type: Column) -> Column:
     """Whether non-null JSON text fits a catalog ``spark_type``.
 
-    string needs a JSON string, boolean true or false, int a JSON integer
-    within INT range, date a JSON string holding a valid YYYY-MM-DD day.
+    string needs a JSON string, boolean true or false, int a whole JSON number
+    within INT range (3 and 3.0 alike), date a JSON string holding a valid YYYY-MM-DD day.
     JSON null fits every type; an unknown type fits nothing.
     """
     v = F.try_parse_json(value_json)
     kind = json_kind(v)
-    schema = F.schema_of_variant(v)
-    as_long = F.try_variant_get(v, "$", "bigint")
+    number = F.when(kind == "number", F.try_variant_get(v, "$", "decimal(38,10)"))
     as_text = F.try_variant_get(v, "$", "string")
-    is_int = ((schema == "BIGINT") | (schema == "INT") | (schema == "SMALLINT") | (schema == "TINYINT"))
-    int_ok = is_int & as_long.between(-2147483648, 2147483647)
+    int_ok = (number == F.floor(number)) & number.between(-2147483648, 2147483647)
     date_ok = (kind == "string") & as_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & \
         F.try_to_date(as_text, "yyyy-MM-dd").isNotNull()
     return (F.when(kind == "null", True)

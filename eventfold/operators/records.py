@@ -8,26 +8,11 @@ from pyspark.sql import DataFrame
 def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per ``key``.  Copies are equal in every column, so any copy will do.
 
-    Select the columns a job needs before calling this, so the aggregate
-    carries only those; after :func:`by_record` it needs no further shuffle.
+    Parse the log and select the columns a job needs before calling this: the
+    records are then parsed where they are read, and only those columns are
+    shuffled, never the payload.
     Only ``key`` is grouped on, so a filter on another column (such as a
     rejection reason) stays above the aggregate and is not copied into the
     parse below it.
     """
     return df.dropDuplicates([key])
-
-
-def by_record(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Hash-partition a raw log by record key before parsing it.
-
-    Copies of a record land in one partition, so :func:`distinct_records`
-    after the parse needs no second shuffle, and the parse runs in many tasks
-    even when the log is a handful of large files.  The partition count is
-    explicit, so adaptive execution does not merge the parse back into a few
-    tasks: ``spark.sql.shuffle.partitions``, capped at four waves of the
-    cluster's task slots.
-    """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = spark.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(configured, 4 * slots)), key)

@@ -40,8 +40,8 @@ def _first(a: Column, b: Column) -> Column:
 
 def referenced_seq(item_id: Column) -> Column:
     """The add position an item id 'e-<seq>' refers to, or null for any other text."""
-    digits = F.regexp_extract(item_id, r"^e-(0|[1-9][0-9]{0,17})$", 1)
-    return F.when(digits != "", digits.cast("long"))
+    digits = F.regexp_extract(item_id, r"^e-(0|[1-9][0-9]{0,18})$", 1)
+    return F.when(digits != "", digits.try_cast("long"))
 
 
 def item_lifecycle(actions: DataFrame, width: int | None = None) -> DataFrame:

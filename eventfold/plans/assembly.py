@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators import assemble as asm
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.operators.scan import blocked_scan, seq_block
 from eventfold.operators.state import fold_state
 from eventfold.plans.common import valid_transactions
@@ -14,7 +14,7 @@ from eventfold.sources import store, tables
 
 
 def _status(spark: SparkSession, folder: str) -> DataFrame:
-    records = distinct_records(by_record(tables.fact_log(spark, folder)))
+    records = distinct_records(tables.fact_log(spark, folder))
     return asm.group_status(records)
 
 

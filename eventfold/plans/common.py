@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
                                         entity_field_map)
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.sources import tables
 
 ACTION_COLUMNS = ["seq", "owner_id", "type", "text", "id", "sent_at", "logged_at"]
@@ -27,20 +27,25 @@ def only_valid(records: DataFrame) -> DataFrame:
 def valid_actions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Typed valid actions, one row per seq."""
     columns = columns or ACTION_COLUMNS
-    classified = classify_actions(by_record(tables.action_log(spark, folder)))
+    classified = classify_actions(tables.action_log(spark, folder))
     return only_valid(distinct_records(classified.select(*columns, "reason")))
 
 
 def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None,
-                       kinds: dict[str, list[str]] | None = None) -> DataFrame:
-    """Valid transactions with ``facts`` ARRAY<FACT> (all elements, in order), one row per seq."""
+                       kinds: dict[str, list[str]] | None = None, keep_copies: bool = False) -> DataFrame:
+    """Valid transactions with ``facts`` ARRAY<FACT> (all elements, in order), one row per seq.
+
+    ``keep_copies`` leaves redelivered copies in and so needs no shuffle, for
+    jobs that only take the newest value of something.
+    """
     columns = columns or TX_COLUMNS
-    classified = classify_transactions(by_record(tables.tx_log(spark, folder)), kinds)
-    return only_valid(distinct_records(classified.select(*columns, "reason")))
+    classified = classify_transactions(tables.tx_log(spark, folder), kinds)
+    records = classified.select(*columns, "reason")
+    return only_valid(records if keep_copies else distinct_records(records))
 
 
 def valid_entity_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid changelog records, one row per seq, with ``field_map`` (null for tombstones)."""
-    classified = classify_entity_records(by_record(tables.entity_log(spark, folder)))
+    classified = classify_entity_records(tables.entity_log(spark, folder))
     valid = only_valid(distinct_records(classified.select("seq", "entity", "fields", "logged_at", "reason")))
     return valid.withColumn("field_map", entity_field_map(F.col("fields")))

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.functions.time import utc_hour
 from eventfold.operators import replay as rp
 from eventfold.plans.replay import replay_inputs
 from eventfold.sources import store
@@ -33,7 +34,7 @@ DAY_US = 86_400_000_000
 def _features(df: DataFrame) -> DataFrame:
     return df.select(
         "*", F.coalesce(F.col("text"), F.lit("")).alias("words_text"),
-        F.hour("born_at").cast("double").alias("hour"),
+        utc_hour("born_at").cast("double").alias("hour"),
         F.log1p(F.length(F.coalesce(F.col("text"), F.lit("")))).cast("double").alias("log_len"))
 
 

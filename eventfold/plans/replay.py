@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.text import normalize_text
+from eventfold.functions.time import utc_day
 from eventfold.operators import replay as rp
 from eventfold.operators.decode import classify_actions
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.plans.common import valid_actions
 from eventfold.sources import store, tables
 
@@ -42,7 +43,7 @@ def actions_to_transactions(spark: SparkSession, folder: str, out: str | None =
     partitions, and diverts invalid and rejected actions to a dead-letter table.
     """
     out = out or store.run_folder(spark, "actions_to_transactions")
-    classified = distinct_records(classify_actions(by_record(tables.action_log(spark, folder))).select(
+    classified = distinct_records(classify_actions(tables.action_log(spark, folder)).select(
         *REPLAY_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
     classified = store.cut_lineage(classified)
     actions = classified.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS)
@@ -127,9 +128,9 @@ def daily_live_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live and completed items at the end of each UTC day, with daily adds and removals."""
     actions, lifecycle = replay_inputs(spark, folder, keep=True)
     flat = rp.lifecycle_columns(lifecycle)
-    born = F.to_date("born_at")
-    done = F.to_date("done_at")
-    dead = F.to_date("dead_at")
+    born = utc_day("born_at")
+    done = utc_day("done_at")
+    dead = utc_day("dead_at")
     deltas = (flat.select(born.alias("day"), F.lit(1).alias("d_live"), F.lit(0).alias("d_done"),
                           F.lit(1).alias("added"), F.lit(0).alias("removed"))
               .unionByName(flat.filter(F.col("done_at").isNotNull()).select(
@@ -140,7 +141,7 @@ def daily_live_item_counts(spark: SparkSession, folder: str) -> DataFrame:
                   F.when(F.col("done_at").isNotNull(), -1).otherwise(0).alias("d_done"),
                   F.lit(0).alias("added"), F.lit(1).alias("removed"))))
     per_day = deltas.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("d_live", "d_done", "added", "removed")])
-    span = actions.agg(F.min(F.to_date("logged_at")).alias("lo"), F.max(F.to_date("logged_at")).alias("hi"))
+    span = actions.agg(F.min(utc_day("logged_at")).alias("lo"), F.max(utc_day("logged_at")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     # One row per calendar day: the running sums run over a table bounded by the log's time span.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -155,7 +156,7 @@ def completion_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each day's new items completed within seven days."""
     flat = rp.lifecycle_columns(replay_inputs(spark, folder)[1])
     in_week = F.col("done_at").isNotNull() & (F.col("done_at") <= F.col("born_at") + F.expr("INTERVAL 7 DAYS"))
-    return (flat.groupBy(F.to_date("born_at").alias("day"))
+    return (flat.groupBy(utc_day("born_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("added"), F.count(F.when(in_week, 1)).alias("done_7d"))
             .select("day", "added", "done_7d", (F.col("done_7d") / F.col("added")).alias("rate")))
 

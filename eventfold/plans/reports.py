@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.json import fits_type
 from eventfold.functions.text import normalize_text
+from eventfold.functions.time import utc_day, utc_week
 from eventfold.operators.decode import ENTITY_RETRACTION, VALUE_ASSERTION
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.operators.scan import blocked_scan, time_block
 from eventfold.plans.common import valid_actions, valid_transactions
 from eventfold.plans.transactions import fact_table
@@ -20,7 +21,7 @@ ACTION_COUNTS = {"ADD_TODO": "adds", "DELETE_TODO": "deletes", "EDIT_TODO": "edi
 
 def hot_owners(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Owners holding at least ``min_share`` of all records, valid or not."""
-    records = distinct_records(by_record(tables.action_log(spark, folder).select("seq", "owner_id", "log_partition")))
+    records = distinct_records(tables.action_log(spark, folder).select("seq", "owner_id", "log_partition"))
     total = records.agg(F.count(F.lit(1))).scalar()
     per_owner = records.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("log_partition").alias("partitions"))
@@ -31,10 +32,10 @@ def hot_owners(spark: SparkSession, folder: str, min_share: float = 0.01) -> Dat
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and partition: records, missing clocks, late and ahead records, largest lag."""
-    records = distinct_records(by_record(tables.action_log(spark, folder).select(
-        "seq", "log_partition", "sent_at", "logged_at")))
+    records = distinct_records(tables.action_log(spark, folder).select(
+        "seq", "log_partition", "sent_at", "logged_at"))
     lag_us = F.unix_micros("logged_at") - F.unix_micros("sent_at")
-    return (records.groupBy(F.to_date("logged_at").alias("day"), "log_partition").agg(
+    return (records.groupBy(utc_day("logged_at").alias("day"), "log_partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("sent_at").isNull(), 1)).alias("no_clock"),
         F.count(F.when(lag_us > 3_600_000_000, 1)).alias("late"),
@@ -65,21 +66,21 @@ def owner_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner and UTC day, valid actions by type."""
     actions = valid_actions(spark, folder, ["seq", "owner_id", "type", "logged_at"])
     counts = [F.count(F.when(F.col("type") == tag, 1)).alias(name) for tag, name in ACTION_COUNTS.items()]
-    return (actions.groupBy("owner_id", F.to_date("logged_at").alias("day")).agg(*counts)
+    return (actions.groupBy("owner_id", utc_day("logged_at").alias("day")).agg(*counts)
             .withColumn("total", sum(F.col(name) for name in ACTION_COUNTS.values())))
 
 
 def daily_active_owners(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct owners with a valid action, and valid actions, per UTC day."""
     actions = valid_actions(spark, folder, ["seq", "owner_id", "logged_at"])
-    return actions.groupBy(F.to_date("logged_at").alias("day")).agg(
+    return actions.groupBy(utc_day("logged_at").alias("day")).agg(
         F.count_distinct("owner_id").alias("owners"), F.count(F.lit(1)).alias("actions"))
 
 
 def approx_daily_active_owners(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Like daily_active_owners, with HyperLogLog++ owner counts (relative error ~``rsd``)."""
     actions = valid_actions(spark, folder, ["seq", "owner_id", "logged_at"])
-    return actions.groupBy(F.to_date("logged_at").alias("day")).agg(
+    return actions.groupBy(utc_day("logged_at").alias("day")).agg(
         F.approx_count_distinct("owner_id", rsd).cast("double").alias("owners"),
         F.count(F.lit(1)).alias("actions"))
 
@@ -87,7 +88,7 @@ def approx_daily_active_owners(spark: SparkSession, folder: str, rsd: float = 0.
 def approx_distinct_entities_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct entities touched per UTC day of the transaction log, exact fact counts."""
     facts = fact_table(spark, folder, extra=["logged_at"])
-    return facts.groupBy(F.to_date("logged_at").alias("day")).agg(
+    return facts.groupBy(utc_day("logged_at").alias("day")).agg(
         F.approx_count_distinct("entity", rsd).cast("double").alias("entities"),
         F.count(F.lit(1)).alias("facts"))
 
@@ -95,7 +96,7 @@ def approx_distinct_entities_daily(spark: SparkSession, folder: str, rsd: float
 def owner_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts by first active week; active cohort owners in each later week."""
     actions = valid_actions(spark, folder, ["seq", "owner_id", "logged_at"])
-    weeks = actions.select("owner_id", F.date_trunc("week", "logged_at").cast("date").alias("week")).distinct()
+    weeks = actions.select("owner_id", utc_week("logged_at").alias("week")).distinct()
     cohorts = weeks.groupBy("owner_id").agg(F.min("week").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     offset = (F.datediff("week", "cohort") / 7).cast("int")

@@ -9,7 +9,7 @@ from eventfold.operators.derive import TODO_RULES, UPDATE_RULES, Rule
 from eventfold.operators.derive import derive_with_rules as derive_rows
 from eventfold.operators.facts import explode_facts
 from eventfold.operators.gather import DEFAULT_FOLD, FoldRule, gather_with_rules
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.plans.common import valid_actions, valid_transactions
 from eventfold.sources import tables
 
@@ -34,5 +34,5 @@ def fold_with_rules(spark: SparkSession, folder: str, rules: dict[str, FoldRule]
 
 def with_random_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct action record with a fresh random version-4 UUID key."""
-    records = distinct_records(by_record(tables.action_log(spark, folder).select("seq")))
+    records = distinct_records(tables.action_log(spark, folder).select("seq"))
     return records.select("seq", F.expr("uuid()").alias("key"))

@@ -9,7 +9,7 @@ from eventfold.operators import state as st
 from eventfold.operators.decode import classify_transactions, distinct_facts
 from eventfold.operators.facts import explode_facts as explode_rows
 from eventfold.operators.gather import gather_entities as gather_rows
-from eventfold.operators.records import by_record, distinct_records
+from eventfold.operators.records import distinct_records
 from eventfold.plans.common import valid_transactions
 from eventfold.sources import store, tables
 
@@ -19,7 +19,7 @@ TX_FACT_COLUMNS = ["seq", "tx_key", "owner_id", "pos", "kind", "entity", "namesp
 
 def split_transactions(spark: SparkSession, folder: str, out: str) -> tuple[str, str]:
     """Write valid transactions and rejected records as two tables under ``out``."""
-    classified = classify_transactions(by_record(tables.tx_log(spark, folder)))
+    classified = classify_transactions(tables.tx_log(spark, folder))
     rows = distinct_records(classified.select(
         "seq", "tx_key", "owner_id", "logged_at", "reason",
         F.when(F.col("reason").isNull(), F.size("facts")).cast("int").alias("fact_count"),
@@ -45,10 +45,10 @@ def transaction_dead_letters(spark: SparkSession, folder: str, out: str | None =
     return store.read_table(spark, rejected).select("seq", "tx_key", "owner_id", "payload", "reason")
 
 
-def fact_table(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+def fact_table(spark: SparkSession, folder: str, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
     """Every fact of every valid transaction, with its position (repeats kept)."""
     keep = ["seq", "tx_key", "owner_id"] + (extra or [])
-    return explode_rows(valid_transactions(spark, folder, keep + ["facts"]), keep=keep)
+    return explode_rows(valid_transactions(spark, folder, keep + ["facts"], keep_copies=keep_copies), keep=keep)
 
 
 def explode_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,16 +83,20 @@ def encode_log(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return store.read_table(spark, f"{out}/entity_log_json")
 
 
-def state_facts(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
-    """Facts in fold order; ``materialize`` checkpoints them for jobs that read them many times."""
-    facts = fact_table(spark, folder).select(*st.FACT_COLUMNS)
+def state_facts(spark: SparkSession, folder: str, materialize: bool = False, keep_copies: bool = False) -> DataFrame:
+    """Facts in fold order; ``materialize`` checkpoints them for jobs that read them many times.
+
+    Folding to a state takes the newest fact of each field, so there redelivered
+    copies may be kept.
+    """
+    facts = fact_table(spark, folder, keep_copies=keep_copies).select(*st.FACT_COLUMNS)
     return store.cut_lineage(facts) if materialize else facts
 
 
 def current_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every entity's current fields, merging partial updates across transactions."""
     out = out or store.run_folder(spark, "current_state")
-    store.write_table(st.fold_state(state_facts(spark, folder)), f"{out}/state")
+    store.write_table(st.fold_state(state_facts(spark, folder, keep_copies=True)), f"{out}/state")
     return store.read_table(spark, f"{out}/state")
 
 
@@ -106,7 +110,7 @@ def _seq_point(spark: SparkSession, folder: str, fraction: float):
 def state_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Every entity's state right after log position ``as_of`` (default: mid-log)."""
     as_of = _seq_point(spark, folder, 0.5) if as_of is None else F.lit(as_of)
-    facts = state_facts(spark, folder)
+    facts = state_facts(spark, folder, keep_copies=True)
     return st.fold_state(facts.filter(F.col("seq") <= as_of))
 
 
@@ -114,7 +118,7 @@ def state_changes_between(spark: SparkSession, folder: str, from_seq=None, to_se
     """Entities created, removed or changed between two positions (default: thirds of the log)."""
     lo = _seq_point(spark, folder, 1 / 3) if from_seq is None else F.lit(from_seq)
     hi = _seq_point(spark, folder, 2 / 3) if to_seq is None else F.lit(to_seq)
-    facts = state_facts(spark, folder, materialize=True)
+    facts = state_facts(spark, folder, materialize=True, keep_copies=True)
     return st.state_changes(st.fold_state(facts.filter(F.col("seq") <= lo)),
                             st.fold_state(facts.filter(F.col("seq") <= hi)))
 
