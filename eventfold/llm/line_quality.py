@@ -26,7 +26,7 @@ BYTE_CLASS[[32, *range(9, 14)]] = 4
 BYTE_CLASS[[ord(c) for c in ".,;:?'\"-()"]] = 5
 BYTE_HASH = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 OWN_FEATURES = 11
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -172,8 +172,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_cha
     if not len(rows):
         width = 3 * OWN_FEATURES + 2
         return LineModel(np.zeros(width + 1), 0.0, np.zeros(width), np.ones(width))
-    features, _, counts = line_features(rows["body"].tolist())
-    return fit(features, counts, rows["label"].to_numpy() > 0)
+    parts = [line_features(part) for part in _portions(rows["body"].tolist())]
+    return fit(np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts]), rows["label"].to_numpy() > 0)
 
 
 def score(docs: DataFrame, model: LineModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
