@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from eventfold.sources.store import cut_lineage
 
 BUCKETS = 1024
+# Plans of at most so many sources, under ten megabytes, are sent to all tasks; larger ones are joined by shuffling.
+SENT_SOURCES = 50_000
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -80,6 +82,8 @@ def mix(sized: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: fl
     """
     plan = plan_mix(sized, weights, share, max_epochs, seed, id_col, source_col, size_col)
     clash = plan.select([F.col(c).alias(f"mix_{c}") for c in plan.columns])
+    if len(plan.select("whole").head(SENT_SOURCES + 1)) <= SENT_SOURCES:
+        clash = F.broadcast(clash)
     h, bucket = F.xxhash64(F.lit(seed), id_col), F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(BUCKETS))
     extra = (F.when((bucket < F.col("mix_last_bucket")) | ((bucket == F.col("mix_last_bucket")) & (h < F.col("mix_last_hash"))), F.col(size_col))
              .when(h == F.col("mix_last_hash"), F.round(F.col(size_col) * F.col("mix_last_share")).cast("long")).otherwise(0))
