@@ -151,7 +151,7 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tables: int = 6,
                         links += np.bincount(i, copies[j], len(links)).astype(np.int64) + np.bincount(j, copies[i], len(links)).astype(np.int64)
                         parent = merge_groups(parent, i, j)
             found = np.flatnonzero(links)
-            yield pa.record_batch({"name": pa.array(names[found]), "links": links[found], "root": pa.array(names[parent[found]])})
+            yield pa.record_batch({"name": pa.array(names[found], pa.string()), "links": links[found], "root": pa.array(names[parent[found]], pa.string())})
 
     found = cut_lineage(dealt.repartition("grp", "lo", "hi").sortWithinPartitions("grp", "lo", "hi", "side").mapInArrow(
         linked, "name string, links long, root string"))
