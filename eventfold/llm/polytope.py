@@ -90,7 +90,7 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, side: np.ndarray, table:
     return i[here], j[here]
 
 
-def vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tables: int = 6, corners: int = 2, id_col: str = "vec_id",
+def vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tables: int = 6, corners: int = 3, id_col: str = "vec_id",
                   vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per vector: id, ``n_links`` (other vectors linked directly), ``component_id`` and ``kept``.
 
@@ -123,10 +123,12 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tables: int = 6,
     points = cut_lineage(distinct.select("name", "copies", "label", "vector").mapInArrow(
         hashed, "name string, copies long, label string, unit array<double>, codes array<long>"))
     spots = points.select("name", "label", F.size("unit").alias("width"), F.posexplode("codes").alias("place", "bucket"))
-    spots = spots.withColumn("tab", F.floor(F.col("place") / (1 + corners)).cast("int")).dropDuplicates(["name", "tab", "bucket"])
+    spots = spots.withColumn("tab", F.floor(F.col("place") / (1 + corners)).cast("int"))
     group = F.xxhash64("label", "width", "tab", "bucket")
-    spots = spots.select("name", "tab", "bucket", group.alias("grp"))
-    crowded = spots.groupBy("grp").count().filter("count > 1").select("grp", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    spots = spots.select("name", "tab", "bucket", (F.col("place") % (1 + corners) == 0).alias("own"), group.alias("grp"))
+    # Vectors that only look into a bucket do not meet there: it takes one whose own bucket it is.
+    crowded = (spots.groupBy("grp").agg(F.count("*").alias("size"), F.max("own").alias("owned")).filter("size > 1 AND owned")
+               .select("grp", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
     mine = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     dealt = spots.join(crowded, "grp").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("name", "tab", "bucket", "grp", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"),
