@@ -46,11 +46,6 @@ def _allowed(mapping: dict[str, list[str]], tag: Column) -> Column:
     return out
 
 
-def _not_string_or_null(value: Column) -> Column:
-    kind = json_kind(value)
-    return kind.isNotNull() & ~kind.isin("string", "null")
-
-
 def classify_actions(raw: DataFrame) -> DataFrame:
     """Add ``type``, ``text``, ``id`` and ``reason`` to the raw action log.
 

@@ -36,7 +36,7 @@ def _sorted_map(entries: Column) -> Column:
 
 
 def fact_cells(facts: DataFrame) -> DataFrame:
-    """Per (entity, cell) the last event and the largest seq; the cell of an entity retraction is null.
+    """Per (entity, cell) the last event; the cell of an entity retraction is null.
 
     Merging two cell tables is again a max per cell, so cells can be kept
     incrementally (a streaming aggregate) and in any order of arrival.
@@ -45,22 +45,23 @@ def fact_cells(facts: DataFrame) -> DataFrame:
     return (facts
             .filter(F.col("kind").isin(VALUE_ASSERTION, ENTITY_RETRACTION, ATTRIBUTE_RETRACTION))
             .groupBy("entity", cell_name.alias("cell"))
-            .agg(F.max(_event(F.col("seq"), F.col("pos"), F.col("kind"), F.col("value_json"))).alias("last"),
-                 F.max("seq").alias("top")))
+            .agg(F.max(_event(F.col("seq"), F.col("pos"), F.col("kind"), F.col("value_json"))).alias("last")))
 
 
-def state_from_cells(cells: DataFrame) -> DataFrame:
-    """Entity maps from a cell table: fields whose last event is an assertion after the last clear."""
+def entities_from_cells(cells: DataFrame) -> DataFrame:
+    """Every entity of a cell table with its map (null if empty), largest seq and cells.
+
+    A field is in the map if its last event is an assertion after the last clear.
+    """
     per_entity = cells.groupBy("entity").agg(
-        F.max("top").alias("last_seq"),
+        F.max("last.seq").alias("last_seq"),
         F.max(F.when(F.col("cell").isNull(), F.col("last"))).alias("cleared"),
-        F.collect_list(F.when(F.col("cell").isNotNull(), F.struct(F.col("cell").alias("name"), F.col("last"))))
-        .alias("cells"))
+        F.collect_list(F.struct("cell", "last")).alias("cells"))
     live = F.filter(F.col("cells"), lambda c: (c["last"]["kind"] == VALUE_ASSERTION)
                     & _later(c["last"], F.col("cleared")))
-    fields = _sorted_map(F.transform(live, lambda c: F.struct(c["name"].alias("name"),
+    fields = _sorted_map(F.transform(live, lambda c: F.struct(c["cell"].alias("name"),
                                                               c["last"]["value_json"].alias("value"))))
-    return per_entity.select("entity", fields.alias("fields"), "last_seq").filter(F.col("fields").isNotNull())
+    return per_entity.select("entity", fields.alias("fields"), "last_seq", "cells")
 
 
 def fold_state(facts: DataFrame, keep_last_seq: bool = True) -> DataFrame:
@@ -70,7 +71,8 @@ def fold_state(facts: DataFrame, keep_last_seq: bool = True) -> DataFrame:
     fields MAP<STRING,STRING> (keys sorted), last_seq (largest seq of a fact
     on the entity).
     """
-    out = state_from_cells(fact_cells(facts))
+    out = (entities_from_cells(fact_cells(facts)).filter(F.col("fields").isNotNull())
+           .select("entity", "fields", "last_seq"))
     return out if keep_last_seq else out.drop("last_seq")
 
 

@@ -1,68 +1,44 @@
 """Merging appended transactions into a stored state table instead of rebuilding it.
 
-The table lives in versions ``<root>/state/v<n>``; a small progress table at
-``<root>/progress`` records, per version, the last seq merged.  A merge reads
-only facts after that seq, folds them onto the touched entities' stored maps
-and writes the next version; a rerun of a merged increment finds no new facts
-and writes nothing.
+Beside its current fields, each stored entity keeps the last event of every
+field and its last retraction.  Merging takes the newest event per field, so it
+gives the same table in any order of arrival, and merging a transaction again
+changes nothing.  Entities without fields stay stored, unseen by readers, so
+that late facts can't revive them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventfold.operators.decode import VALUE_ASSERTION
-from eventfold.operators.state import FACT_COLUMNS, fold_state
+from eventfold.operators.state import entities_from_cells, fact_cells
+from eventfold.sources.versioned import merge_by_key, read_versioned
 
-PROGRESS = T.StructType([T.StructField("version", T.LongType()), T.StructField("last_seq", T.LongType())])
-STATE = T.StructType([T.StructField("entity", T.StringType()),
-                      T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
-                      T.StructField("last_seq", T.LongType())])
+STATE = ("entity string, fields map<string,string>, last_seq long, "
+         "cells array<struct<cell:string,last:struct<seq:long,pos:int,kind:string,value_json:string>>>")
+PARTS = 32
 
 
-def _progress(spark: SparkSession, root: str):
-    """(version, last_seq) of the newest committed version, or (0, None)."""
-    try:
-        rows = spark.read.schema(PROGRESS).parquet(f"{root}/progress").orderBy(F.col("version").desc()).take(1)
-    except Exception:  # no progress table yet: nothing merged
-        rows = []
-    return (rows[0]["version"], rows[0]["last_seq"]) if rows else (0, None)
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """Entities with a non-empty map: entity, fields, last_seq."""
+    return (read_versioned(spark, table, STATE).filter(F.col("fields").isNotNull())
+            .select("entity", "fields", "last_seq"))
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    version, _ = _progress(spark, root)
-    if version == 0:
-        return spark.createDataFrame([], STATE)
-    return spark.read.parquet(f"{root}/state/v{version}")
+def _with_stored_cells(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    cells = (stored.select("entity", F.inline("cells")).unionByName(changes)
+             .groupBy("entity", "cell").agg(F.max("last").alias("last")))
+    return entities_from_cells(cells)
 
 
-def merge_increment(spark: SparkSession, root: str, facts: DataFrame, upto: int) -> bool:
-    """Merge facts with seq in (last merged, ``upto``] into the state table.
+def merge_facts(facts: DataFrame, table: str, parts: int = PARTS, upto: int | None = None) -> None:
+    """Merge facts (seq, pos, kind, entity, name, value_json) into the state table at ``table``.
 
-    ``facts`` has the fact-table columns of every valid transaction (it is
-    filtered here).  Returns False when the increment was already merged.
+    Only the parts of the table that hold a touched entity are rewritten.
     """
-    version, merged = _progress(spark, root)
-    if merged is not None and upto <= merged:
-        return False
-    start = merged if merged is not None else None
-    new = facts.filter(F.col("seq") <= upto)
-    if start is not None:
-        new = new.filter(F.col("seq") > start)
-    new = new.select(*FACT_COLUMNS)
-    state = current_table(spark, root)
-    touched = new.select("entity").distinct()
-    # Stored maps re-enter the fold as assertions placed before the increment.
-    carried = (state.join(touched, "entity", "left_semi")
-               .select("entity", "last_seq", F.explode("fields").alias("name", "value_json"))
-               .select(F.col("last_seq").alias("seq"), F.lit(-1).alias("pos"),
-                       F.lit(VALUE_ASSERTION).alias("kind"), "entity", "name", "value_json"))
-    folded = fold_state(carried.unionByName(new))
-    untouched = state.join(touched, "entity", "left_anti")
-    next_version = version + 1
-    untouched.unionByName(folded.select("entity", "fields", "last_seq")) \
-        .write.mode("overwrite").parquet(f"{root}/state/v{next_version}")
-    spark.createDataFrame([(next_version, upto)], PROGRESS).write.mode("append").parquet(f"{root}/progress")
-    return True
+    cells = fact_cells(facts).persist()
+    try:
+        merge_by_key(cells, table, STATE, "entity", _with_stored_cells, parts, upto)
+    finally:
+        cells.unpersist()

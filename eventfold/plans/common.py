@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
                                         entity_field_map)
+from eventfold.operators.facts import explode_facts
 from eventfold.operators.records import distinct_records
+from eventfold.operators.state import FACT_COLUMNS
 from eventfold.sources import tables
 
 ACTION_COLUMNS = ["seq", "owner_id", "type", "text", "id", "sent_at", "logged_at"]
@@ -44,6 +46,12 @@ def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | No
     return only_valid(records if keep_copies else distinct_records(records))
 
 
+def log_facts(log: DataFrame) -> DataFrame:
+    """Facts of the valid transactions of a raw log, batch or stream, copies included."""
+    transactions = only_valid(classify_transactions(log).select("seq", "facts", "reason"))
+    return explode_facts(transactions, keep=["seq"]).select(*FACT_COLUMNS)
+
+
 def valid_entity_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid changelog records, one row per seq, with ``field_map`` (null for tombstones)."""
     classified = classify_entity_records(tables.entity_log(spark, folder))

@@ -29,10 +29,16 @@ def legacy_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_to_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The legacy export as fact rows; the transactions are appended to a transaction log."""
-    out = out or store.run_folder(spark, "table_to_facts")
-    store.write_table(legacy_transactions(spark, folder), f"{out}/transactions")
-    written = store.read_table(spark, f"{out}/transactions")
+    """The legacy export as fact rows, appended as transactions to the log at ``out``.
+
+    Transactions that the log already has are left out, so importing a grown
+    export again, or one that a failed run left half written, adds only the rest.
+    """
+    log = f"{out or store.run_folder(spark, 'table_to_facts')}/transactions"
+    imported = legacy_transactions(spark, folder)
+    known = store.read_if_written(spark, log, imported.schema).select("tx_id")
+    store.write_table(imported.join(known, "tx_id", "left_anti"), log, mode="append")
+    written = store.read_table(spark, log)
     return explode_facts(written, keep=["tx_id", "owner_id"]).select(
         "tx_id", "owner_id", "entity", "namespace", "name", "value_type", "value_json")
 

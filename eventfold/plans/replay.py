@@ -12,6 +12,7 @@ from eventfold.operators.decode import classify_actions
 from eventfold.operators.records import distinct_records
 from eventfold.plans.common import valid_actions
 from eventfold.sources import store, tables
+from eventfold.sources.versioned import replace_table
 
 REPLAY_COLUMNS = ["seq", "owner_id", "type", "text", "id", "logged_at"]
 
@@ -81,12 +82,11 @@ def clear_completed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def todo_items_current(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The current to-do list: one row per live item, written as the current item table."""
+    """The current to-do list: one row per live item, replacing the item table at ``out``."""
     out = out or store.run_folder(spark, "todo_items_current")
     actions, lifecycle = replay_inputs(spark, folder, keep=True)
     items = rp.current_items(lifecycle, rp.target_outcomes(actions, lifecycle))
-    store.write_table(items, f"{out}/todo_items")
-    return store.read_table(spark, f"{out}/todo_items")
+    return replace_table(items, f"{out}/todo_items")
 
 
 def owner_item_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
                                         parse_fact)
-from eventfold.operators.facts import explode_facts
 from eventfold.operators.gather import gather_entities
-from eventfold.operators.state import FACT_COLUMNS, fact_cells, state_from_cells
+from eventfold.operators.upsert import PARTS, current_table, merge_facts
+from eventfold.plans.common import log_facts
 from eventfold.sources import store
+from eventfold.sources.versioned import merge_by_key, read_versioned
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, table_stream
 from eventfold.streaming.stateful import assemble_groups, fold_entities, replay_owners
 
 
+# How long after a record its copies may still arrive, in time of the log: the state that finds copies keeps that much.
+REDELIVERY_WINDOW = "7 days"
+
+
+def _once(log: DataFrame) -> DataFrame:
+    """A log stream with each seq once.
+
+    Copies have the logged_at of their record, so one that comes after the
+    window is too late for the stream and is dropped as well.
+    """
+    return log.withWatermark("logged_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["seq"])
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -23,11 +37,11 @@ def stream_dead_letters(spark: SparkSession, folder: str, out: str | None = None
                         files_per_batch: int | None = None) -> DataFrame:
     """Split the action stream into valid typed actions and rejected records, both sinks per batch.
 
-    Copies are dropped by seq in state; each batch overwrites only its own
+    Copies are dropped by seq within the redelivery window; each batch overwrites only its own
     folders, so a replayed batch rewrites the same rows.
     """
     out = out or store.run_folder(spark, "stream_dead_letters")
-    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch).dropDuplicates(["seq"]))
+    actions = classify_actions(_once(table_stream(spark, folder, "action_log", files_per_batch)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(F.col("reason").isNull()).select(
@@ -45,7 +59,7 @@ def stream_gather_entities(spark: SparkSession, folder: str, out: str | None = N
                         files_per_batch: int | None = None) -> DataFrame:
     """Stage 2 on the transaction stream, appended to the changelog through the exactly-once file sink."""
     out = out or store.run_folder(spark, "stream_gather_entities")
-    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch).dropDuplicates(["seq"]))
+    txs = classify_transactions(_once(table_stream(spark, folder, "tx_log", files_per_batch)))
     changes = gather_entities(txs.filter(F.col("reason").isNull()).select("seq", "tx_key", "owner_id", "facts"))
     run_until_caught_up(changes.writeStream.format("parquet").outputMode("append"),
                         f"{out}/checkpoint", f"{out}/entity_changelog")
@@ -56,44 +70,50 @@ def stream_current_state(spark: SparkSession, folder: str, out: str | None = Non
                         files_per_batch: int | None = None) -> DataFrame:
     """Current entity state from the transaction stream, in any order of arrival.
 
-    The stream keeps, per (entity, field), the last event by (seq, pos), with
-    entity retractions as their own cell; the max is order-independent, so a
-    late transaction still lands at its own position, and kept retractions stop
-    late facts from reviving an entity.  Changed cells are written per batch;
-    the state table is read from them.
+    Each batch is merged into the state table, which keeps the last event of
+    every field and the last retraction: a late transaction still lands at its
+    own position, and late facts can't revive an entity.  Merging a batch
+    again after a restart changes nothing.
     """
     out = out or store.run_folder(spark, "stream_current_state")
-    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch))
-    facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
-    cells = fact_cells(facts.select(*FACT_COLUMNS))
+    facts = log_facts(table_stream(spark, folder, "tx_log", files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/cells", batch_id))
+        merge_facts(batch, f"{out}/state")
+
+    run_until_caught_up(facts.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return current_table(spark, f"{out}/state")
+
+
+def _merge_newest(batch: DataFrame, table: str, schema: str, key: str) -> None:
+    """Keep the row with the largest seq per key; ``schema`` names ``key`` and ``newest``, a struct led by seq."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.max("newest").alias("newest"))
 
-    run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
-    stored = store.read_table(spark, f"{out}/cells").groupBy("entity", "cell").agg(
-        F.max("last").alias("last"), F.max("top").alias("top"))
-    return state_from_cells(stored)
+    changes = newest(batch).persist()
+    try:
+        merge_by_key(changes, table, schema, key, lambda stored, new: newest(stored.unionByName(new)), PARTS)
+    finally:
+        changes.unpersist()
 
 
 def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Newest full update per key from the changelog stream; tombstones stay in state.
+    """Newest full update per key from the changelog stream, merged into the item table after each batch.
 
-    A record arriving after one with a larger seq never replaces it: the
-    stream keeps the max (seq, fields) per entity.
+    The table keeps tombstones, unseen by readers, so a record arriving after
+    one with a larger seq never replaces it.
     """
     out = out or store.run_folder(spark, "stream_latest_by_key")
     records = classify_entity_records(table_stream(spark, folder, "entity_log", files_per_batch))
-    newest = (records.filter(F.col("reason").isNull())
-              .groupBy("entity").agg(F.max(F.struct("seq", "fields")).alias("newest")))
+    versions = records.filter(F.col("reason").isNull()).select("entity", F.struct("seq", "fields").alias("newest"))
+    schema = "entity string, newest struct<seq:long,fields:string>"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/items", batch_id))
+        _merge_newest(batch, f"{out}/items", schema, "entity")
 
-    run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
-    latest = store.read_table(spark, f"{out}/items").groupBy("entity").agg(F.max("newest").alias("newest"))
-    return (latest.select("entity", "newest.seq", "newest.fields")
+    run_until_caught_up(versions.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return (read_versioned(spark, f"{out}/items", schema).select("entity", "newest.seq", "newest.fields")
             .filter(F.col("fields").isNotNull()))
 
 
@@ -120,7 +140,8 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
 def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     # No global de-duplication: each owner's state skips seqs it has applied.
     actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
-    return replay_owners(actions.filter(F.col("reason").isNull()).select("seq", "owner_id", "type", "text", "id"))
+    return replay_owners(actions.select("seq", "owner_id", "type", "text", "id", "reason",
+                                        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
 
 
 def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str | None = None,
@@ -133,7 +154,7 @@ def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str |
             F.concat(F.lit("t-"), F.col("seq").cast("string")).alias("tx_id"), "seq", "owner_id", "kind",
             "entity", "name", "value_json")
         facts.write.mode("overwrite").parquet(_batch_path(f"{out}/transactions", batch_id))
-        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason") \
+        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason", "payload") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
     run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
@@ -151,7 +172,7 @@ def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None
         batch.filter(F.col("out") == "bulk").select(
             F.col("seq").alias("source_seq"), "owner_id", "type", "id") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/expanded", batch_id))
-        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason") \
+        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason", "payload") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
     run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
@@ -161,26 +182,24 @@ def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None
 
 def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """The per-owner footer, updated after every batch; the table keeps each owner's newest counts."""
+    """The per-owner footer: after every batch, the new counts of its owners replace those in the table."""
     out = out or store.run_folder(spark, "stream_owner_item_counts")
+    schema = "owner_id long, newest struct<seq:long,added:long,live:long,completed:long>"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "counts").select("owner_id", "seq", "added", "live", "completed") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/footer", batch_id))
+        counts = batch.filter(F.col("out") == "counts").select(
+            "owner_id", F.struct("seq", "added", "live", "completed").alias("newest"))
+        _merge_newest(counts, f"{out}/footer", schema, "owner_id")
 
     run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    newest = store.read_table(spark, f"{out}/footer").groupBy("owner_id").agg(
-        F.max(F.struct("seq", "added", "live", "completed")).alias("n"))
-    return (newest.select("owner_id", "n.added", "n.live", "n.completed").filter(F.col("added") > 0)
-            .select("owner_id", "added", "live", (F.col("live") - F.col("completed")).alias("active"),
-                    "completed", (F.col("added") - F.col("live")).alias("removed")))
+    newest = read_versioned(spark, f"{out}/footer", schema).select("owner_id", "newest.*").filter(F.col("added") > 0)
+    return newest.select("owner_id", "added", "live", (F.col("live") - F.col("completed")).alias("active"),
+                         "completed", (F.col("added") - F.col("live")).alias("removed"))
 
 
 def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     # No global de-duplication: each entity's state skips seqs it has applied.
-    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch))
-    facts = explode_facts(txs.filter(F.col("reason").isNull()).select("seq", "facts"), keep=["seq"])
-    return fold_entities(facts.select(*FACT_COLUMNS))
+    return fold_entities(log_facts(table_stream(spark, folder, "tx_log", files_per_batch)))
 
 
 def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None,

@@ -10,12 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventfold.sources.tables import SCHEMAS
 
 
+# Input of one micro-batch where the caller sets no number of files: a first run over a long log takes many batches.
+BYTES_PER_BATCH = 8 * 1024**3
+
+
 def log_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A log as a stream of Parquet files at ``path`` (a folder or a glob), with its fixed schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

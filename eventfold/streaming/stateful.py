@@ -2,10 +2,9 @@
 
 Both run with ``applyInPandasWithState``: Spark shuffles each micro-batch by
 key, hands each key's new records to a small pandas step together with that
-key's stored state, and checkpoints the state in the state store.  Each key
-remembers the last seq it applied, so a redelivered copy is skipped without a
-global record of every seq, and records older than that are diverted, never
-applied.
+key's stored state, and checkpoints the state in the state store.  A key's
+records arrive in seq order, so each key remembers only the last seq it
+applied: whatever is not newer is a redelivered copy and is skipped.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 # Rows the owner replay emits: facts, bulk expansions, dead letters and footer counts.
 REPLAY_OUT = ("out string, seq long, owner_id long, kind string, entity string, name string, "
-              "value_json string, type string, id string, reason string, added long, live long, "
-              "completed long")
+              "value_json string, type string, id string, reason string, payload string, added long, "
+              "live long, completed long")
 REPLAY_STATE = "live array<string>, done array<boolean>, added long, last_seq long"
 REPLAY_COLUMNS = [f.split()[0] for f in REPLAY_OUT.split(", ")]
 
@@ -46,13 +45,12 @@ def _replay_owner(key, batches, state):
         s, t = int(r.seq), r.type
         text = None if pd.isna(r.text) else r.text
         target = None if pd.isna(r.id) else r.id
-        if last is not None and s == last:
-            continue  # a redelivered copy of the record just applied
-        if last is not None and s < last:
-            emit("dead", s, type=t, id=target, reason="out_of_order")
-            continue
+        if last is not None and s <= last:
+            continue  # a redelivered copy
         last = s
-        if t == "ADD_TODO":
+        if not pd.isna(r.reason):
+            emit("dead", s, reason=r.reason, payload=None if pd.isna(r.payload) else r.payload)
+        elif t == "ADD_TODO":
             entity = f"e-{s}"
             live[entity] = False
             added += 1
@@ -70,7 +68,7 @@ def _replay_owner(key, batches, state):
             elif t == "COMPLETE_TODO" and is_live:
                 live[target] = True
                 fact(s, "value-assertion", target, "completed", "true")
-            if not is_live:
+            if not is_live and (t != "DELETE_TODO" or target is None):
                 emit("dead", s, type=t, id=target, reason="null_id" if target is None else "no_live_item")
         elif t == "COMPLETE_ALL":
             for entity, is_done in live.items():
@@ -90,7 +88,10 @@ def _replay_owner(key, batches, state):
 
 
 def replay_owners(actions: DataFrame) -> DataFrame:
-    """Stateful replay of valid actions (seq, owner_id, type, text, id) per owner."""
+    """Stateful replay of classified actions (seq, owner_id, type, text, id, reason, payload) per owner.
+
+    Actions with a reason are invalid and only go to the dead letters.
+    """
     return (actions.groupBy("owner_id")
             .applyInPandasWithState(_replay_owner, REPLAY_OUT, REPLAY_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -144,9 +145,11 @@ def fold_entities(facts: DataFrame) -> DataFrame:
 ASSEMBLY_OUT = ("out string, tx_key string, owner_id long, fact_count int, facts array<string>, "
                 "released_seq long, reason string, first_at timestamp, last_at timestamp")
 ASSEMBLY_STATE = ("seqs array<long>, pos array<int>, counts array<int>, texts array<string>, "
-                  "valid array<boolean>, owner_id long, first_at timestamp, last_at timestamp")
+                  "valid array<boolean>, owner_id long, first_at timestamp, last_at timestamp, released boolean")
 ASSEMBLY_COLUMNS = [f.split()[0] for f in ASSEMBLY_OUT.split(", ")]
 EXPIRY_MS = 3_600_000
+# Event time that the watermark stays behind, so that facts logged in the same instant may arrive in several batches.
+TIE_MS = 1_000
 
 
 def completeness(pos, counts, texts, valid):
@@ -171,18 +174,29 @@ def completeness(pos, counts, texts, valid):
 
 def _assemble_group(key, batches, state):
     tx_key = key[0]
+
+    def wake(after):
+        """Have the group timed out once the stream's event time passes ``after`` plus the expiry time."""
+        at = int(pd.Timestamp(after).timestamp() * 1000) + EXPIRY_MS - TIE_MS
+        state.setTimeoutTimestamp(max(at, state.getCurrentWatermarkMs() + 1))
+
     if state.hasTimedOut:
-        seqs, pos, counts, texts, valid, owner, first_at, last_at = state.get
-        n, reason = completeness(pos, counts, texts, valid)
+        seqs, pos, counts, texts, valid, owner, first_at, last_at, released = state.get
         state.remove()
+        if released:
+            return
+        n, reason = completeness(pos, counts, texts, valid)
         yield pd.DataFrame([dict(out="pending", tx_key=tx_key, owner_id=owner, fact_count=n,
                                  facts=[t for _, t in sorted(zip(pos, texts))], released_seq=None,
                                  reason=reason or "expired", first_at=first_at, last_at=last_at)],
                            columns=ASSEMBLY_COLUMNS)
         return
     if state.exists:
-        seqs, pos, counts, texts, valid, owner, first_at, last_at = (list(x) if isinstance(x, (list, tuple)) else x
-                                                                     for x in state.get)
+        seqs, pos, counts, texts, valid, owner, first_at, last_at, released = (
+            list(x) if isinstance(x, (list, tuple)) else x for x in state.get)
+        if released:  # a redelivered copy
+            wake(last_at)
+            return
     else:
         seqs, pos, counts, texts, valid, owner, first_at, last_at = [], [], [], [], [], None, None, None
     seen = set(seqs)
@@ -201,13 +215,15 @@ def _assemble_group(key, batches, state):
             last_at = r.logged_at if last_at is None else max(last_at, r.logged_at)
     n, reason = completeness(pos, counts, texts, valid)
     if reason is None:
-        state.remove()
+        # Copies of these facts are too late for the stream by the time that this marker expires.
+        state.update(([], [], [], [], [], owner, first_at, last_at, True))
+        wake(last_at)
         yield pd.DataFrame([dict(out="released", tx_key=tx_key, owner_id=owner, fact_count=n,
                                  facts=[t for _, t in sorted(zip(pos, texts))], released_seq=max(seqs),
                                  reason=None, first_at=first_at, last_at=last_at)], columns=ASSEMBLY_COLUMNS)
         return
-    state.update((seqs, pos, counts, texts, valid, owner, first_at, last_at))
-    state.setTimeoutTimestamp(int(pd.Timestamp(first_at).timestamp() * 1000) + EXPIRY_MS)
+    state.update((seqs, pos, counts, texts, valid, owner, first_at, last_at, False))
+    wake(first_at)
     yield pd.DataFrame([], columns=ASSEMBLY_COLUMNS)
 
 
@@ -216,7 +232,8 @@ def assemble_groups(records: DataFrame) -> DataFrame:
 
     A group is released as soon as it is complete; once the stream's event
     time passes its first fact plus one hour it is emitted as pending instead.
+    A released group leaves a small marker, so that copies don't release it again.
     """
-    return (records.withWatermark("logged_at", "0 seconds").groupBy("tx_key")
+    return (records.withWatermark("logged_at", f"{TIE_MS} milliseconds").groupBy("tx_key")
             .applyInPandasWithState(_assemble_group, ASSEMBLY_OUT, ASSEMBLY_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
