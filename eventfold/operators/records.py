@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
@@ -16,3 +17,13 @@ def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
     parse below it.
     """
     return df.dropDuplicates([key])
+
+
+def require_valid(records: DataFrame, log: str, payload: str = "payload") -> DataFrame:
+    """Classified records without their ``reason``; the job fails on the first invalid one.
+
+    For jobs that must not go on past an unreadable record.  The error names
+    the log, the reason and the record's text.
+    """
+    message = F.concat(F.lit(f"{log}: "), "reason", F.lit(": "), F.coalesce(payload, F.lit("null")))
+    return records.filter(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))).drop("reason")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,22 +46,23 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log (and action-log partition): stored rows, distinct records, redelivered records."""
-    def summary(name: str, df: DataFrame, partition):
-        per_seq = df.groupBy("seq", partition.alias("log_partition")).agg(F.count(F.lit(1)).alias("n"))
-        return per_seq.groupBy("log_partition").agg(
-            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("n") > 1, 1)).alias("redelivered")).select(
-            F.lit(name).alias("log"), F.col("log_partition").cast("int"), "rows", "records", "redelivered")
-
-    parts = [summary("action_log", tables.action_log(spark, folder), F.col("log_partition"))]
+    """Per log (and action-log partition): stored rows, distinct records, redelivered records.
+
+    A log without partitions gives one row, even if it is empty.
+    """
+    def summary(name: str, *partition: str) -> DataFrame:
+        per_seq = tables.read_log(spark, folder, name).groupBy("seq", *partition).agg(F.count(F.lit(1)).alias("n"))
+        totals = per_seq.groupBy(*partition).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("n") > 1, 1)).alias("redelivered"))
+        label = F.col(partition[0]) if partition else F.lit(None)
+        return totals.select(F.lit(name).alias("log"), label.cast("int").alias("log_partition"), "rows", "records",
+                             "redelivered", (F.col("rows") - F.col("records")).alias("extra"))
+
+    out = summary("action_log", "log_partition")
     for name in ("tx_log", "fact_log", "entity_log"):
-        parts.append(summary(name, tables.read_log(spark, folder, name), F.lit(None).cast("int")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("log", "log_partition", F.col("rows").cast("long"), "records", "redelivered",
-                      (F.col("rows") - F.col("records")).cast("long").alias("extra"))
+        out = out.unionByName(summary(name))
+    return out
 
 
 def owner_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,21 +153,18 @@ def top_item_texts(spark: SparkSession, folder: str, top: int = 100) -> DataFram
 
 def approx_top_item_texts(spark: SparkSession, folder: str, support: float = 0.005,
                           floor: float = 0.0025) -> DataFrame:
-    """Heavy-hitter texts: every text with at least ``support`` of all adds, none below ``floor``.
+    """Heavy-hitter texts, counted in one pass: every one with ``support`` of all adds, none below ``floor``.
 
-    Candidates come from Spark's one-pass frequent-items sketch
-    (``DataFrame.stat.freqItems``), whose memory per task is bounded by
-    1 / ``floor`` counters whatever the number of distinct texts.  At most
-    that many candidates exist, so they are broadcast and counted exactly in a
-    second scan; reported counts are exact.
+    A frequent-items sketch counts texts to within 3.5 / ``counters`` of all
+    adds, whatever the number of distinct texts; the gap between the two
+    shares decides how many counters that takes.
     """
-    adds = _normalized_adds(spark, folder).select("norm_text")
-    total = adds.agg(F.count(F.lit(1))).scalar()
-    sketch = adds.stat.freqItems(["norm_text"], support=floor)
-    candidates = sketch.select(F.explode(sketch.columns[0]).alias("norm_text"))
-    counted = (adds.join(F.broadcast(candidates), "norm_text", "left_semi")
-               .groupBy("norm_text").agg(F.count(F.lit(1)).alias("adds")))
-    return counted.filter(F.col("adds") >= F.lit(support) * total).select("norm_text", "adds")
+    counters = math.ceil(8 / (support - floor))
+    found = _normalized_adds(spark, folder).agg(
+        F.expr(f"approx_top_k(norm_text, {int(1 / floor) + 1}, {counters})").alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top")).filter(F.col("count") >= F.lit(support) * F.col("total"))
+            .select(F.col("item").alias("norm_text"), F.col("count").alias("adds")))
 
 
 def transaction_size_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,17 +178,18 @@ def transaction_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction and entity: names asserted with two values, and assertions beside a retraction."""
-    facts = fact_table(spark, folder)
-    per_entity = facts.groupBy("seq", "entity").agg(
-        F.count(F.when(F.col("kind") == ENTITY_RETRACTION, 1)).alias("retractions"),
-        F.count(F.when(F.col("kind") == VALUE_ASSERTION, 1)).alias("assertions"))
-    mixed = per_entity.filter((F.col("retractions") > 0) & (F.col("assertions") > 0)).select(
-        "seq", "entity", F.lit("mixed_retraction").alias("conflict"), F.lit(None).cast("string").alias("name"))
-    values = (facts.filter(F.col("kind") == VALUE_ASSERTION)
-              .groupBy("seq", "entity", "name").agg(F.count_distinct("value_json").alias("values"))
-              .filter(F.col("values") > 1)
-              .select("seq", "entity", F.lit("value_conflict").alias("conflict"), "name"))
-    return values.unionByName(mixed)
+    asserted, retracted = F.col("kind") == VALUE_ASSERTION, F.col("kind") == ENTITY_RETRACTION
+    per_name = fact_table(spark, folder).groupBy("seq", "entity", "name").agg(
+        F.max(asserted).alias("asserted"), F.max(retracted).alias("retracted"),
+        (F.min(F.when(asserted, F.col("value_json"))) < F.max(F.when(asserted, F.col("value_json")))).alias("differ"))
+    found = per_name.groupBy("seq", "entity").agg(
+        F.collect_list(F.when(F.col("differ"), F.struct(F.lit("value_conflict").alias("conflict"), "name")))
+        .alias("differing"),
+        (F.max("asserted") & F.max("retracted")).alias("mixed"))
+    mixed = F.array(F.struct(F.lit("mixed_retraction").alias("conflict"), F.lit(None).cast("string").alias("name")))
+    return found.select("seq", "entity", F.inline(
+        F.concat("differing", F.when(F.col("mixed"), mixed).otherwise(F.array().cast(
+            "array<struct<conflict:string,name:string>>")))))
 
 
 def namespace_collisions(spark: SparkSession, folder: str) -> DataFrame:
