@@ -75,3 +75,21 @@ def merge_by_key(changes: DataFrame, table: str, schema: str, key: str,
          .write.partitionBy("part").parquet(f"{table}/{folder}"))
         folders |= {p: f"{folder}/part={p}" for p in touched}
     _commit(spark, table, before, folders, upto)
+
+
+def append_new(rows: DataFrame, table: str, schema: str, key: str, batch: int) -> None:
+    """Add to ``table``, as its batch number ``batch``, the rows whose ``key`` no other batch has.
+
+    Adding a batch again replaces what it had added.  Of the stored rows only
+    the keys are read, and of those only the range that ``rows`` spans, so
+    batches that follow the order of the key cost no look back.  ``rows`` is
+    read twice, so keep it if it is dear to compute.
+    """
+    spark, folder = rows.sparkSession, f"data/{uuid.uuid4().hex}"
+    before = last_commit(spark, table)
+    folders = dict(before.folders) if before else {}
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    stored = _read(spark, table, schema, [name for number, name in folders.items() if number != batch])
+    known = stored.select(key).filter(F.col(key).between(low, high))
+    rows.join(known, key, "left_anti").write.parquet(f"{table}/{folder}")
+    _commit(spark, table, before, folders | {batch: folder}, None)

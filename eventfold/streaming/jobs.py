@@ -8,27 +8,15 @@ from pyspark.sql import functions as F
 from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
                                         parse_fact)
 from eventfold.operators.gather import gather_entities
+from eventfold.operators.records import distinct_records
 from eventfold.operators.upsert import PARTS, current_table, merge_facts
-from eventfold.plans.common import log_facts
+from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
-from eventfold.sources.versioned import merge_by_key, read_versioned
+from eventfold.sources.versioned import append_new, merge_by_key, read_versioned
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, table_stream
 from eventfold.streaming.stateful import assemble_groups, fold_entities, replay_owners
 
 
-# How long after a record its copies may still arrive, in time of the log: the state that finds copies keeps that much.
-REDELIVERY_WINDOW = "7 days"
-
-
-def _once(log: DataFrame) -> DataFrame:
-    """A log stream with each seq once.
-
-    Copies have the logged_at of their record, so one that comes after the
-    window is too late for the stream and is dropped as well.
-    """
-    return log.withWatermark("logged_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["seq"])
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -37,33 +25,40 @@ def stream_dead_letters(spark: SparkSession, folder: str, out: str | None = None
                         files_per_batch: int | None = None) -> DataFrame:
     """Split the action stream into valid typed actions and rejected records, both sinks per batch.
 
-    Copies are dropped by seq within the redelivery window; each batch overwrites only its own
-    folders, so a replayed batch rewrites the same rows.
+    Copies are found by the seqs that the tables already hold, so a record
+    counts once however late it or its copies arrive.
     """
     out = out or store.run_folder(spark, "stream_dead_letters")
-    actions = classify_actions(_once(table_stream(spark, folder, "action_log", files_per_batch)))
+    valid = "seq long, owner_id long, type string, text string, id string, sent_at timestamp, logged_at timestamp"
+    rejected = "seq long, owner_id long, payload string, reason string, logged_at timestamp"
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.filter(F.col("reason").isNull()).select(
-            "seq", "owner_id", "type", "text", "id", "sent_at", "logged_at")
-        rejected = batch.filter(F.col("reason").isNotNull()).select(
-            "seq", "owner_id", "payload", "reason", "logged_at")
-        valid.write.mode("overwrite").parquet(_batch_path(f"{out}/valid", batch_id))
-        rejected.write.mode("overwrite").parquet(_batch_path(f"{out}/rejected", batch_id))
+        append_new(batch.filter(F.col("reason").isNull()).select(
+            "seq", "owner_id", "type", "text", "id", "sent_at", "logged_at"), f"{out}/valid", valid, "seq", batch_id)
+        append_new(batch.filter(F.col("reason").isNotNull()).select(
+            "seq", "owner_id", "payload", "reason", "logged_at"), f"{out}/rejected", rejected, "seq", batch_id)
 
-    run_until_caught_up(actions.writeStream.foreachBatch(batch_writer(write)), f"{out}/checkpoint")
-    return store.read_table(spark, f"{out}/rejected").select("seq", "owner_id", "payload", "reason", "logged_at")
+    run_until_caught_up(actions.writeStream.foreachBatch(
+        lambda batch, batch_id: batch_writer(write)(distinct_records(batch), batch_id)), f"{out}/checkpoint")
+    return read_versioned(spark, f"{out}/rejected", rejected)
 
 
 def stream_gather_entities(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Stage 2 on the transaction stream, appended to the changelog through the exactly-once file sink."""
+    """Stage 2 on the transaction stream: each batch adds the changes of transactions that the changelog lacks."""
     out = out or store.run_folder(spark, "stream_gather_entities")
-    txs = classify_transactions(_once(table_stream(spark, folder, "tx_log", files_per_batch)))
-    changes = gather_entities(txs.filter(F.col("reason").isNull()).select("seq", "tx_key", "owner_id", "facts"))
-    run_until_caught_up(changes.writeStream.format("parquet").outputMode("append"),
-                        f"{out}/checkpoint", f"{out}/entity_changelog")
-    return store.read_table(spark, f"{out}/entity_changelog")
+    schema = "seq long, tx_key string, owner_id long, entity string, fields map<string,string>"
+    txs = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch)).select(
+        "seq", "tx_key", "owner_id", "facts", "reason")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, f"{out}/entity_changelog", schema, "seq", batch_id)
+
+    run_until_caught_up(txs.writeStream.foreachBatch(
+        lambda batch, batch_id: batch_writer(write)(gather_entities(only_valid(distinct_records(batch))), batch_id)),
+        f"{out}/checkpoint")
+    return read_versioned(spark, f"{out}/entity_changelog", schema)
 
 
 def stream_current_state(spark: SparkSession, folder: str, out: str | None = None,
