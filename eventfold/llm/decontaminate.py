@@ -36,9 +36,25 @@ def tokens(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    """Runs of five words; a shorter text is one shingle."""
-    return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
+def shingles(words: list[str], length: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
+    """Runs of ``length`` words; a shorter text is one shingle."""
+    return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
+
+
+class Passage:
+    """Some words of a text, with their runs of each length that was asked for."""
+
+    def __init__(self, words: list[str]):
+        self.words, self.runs = words, {}
+
+    def overlap(self, part: set[tuple[str, ...]]) -> float:
+        """The share of an item's shingles that the passage holds; 1 for a part without words."""
+        if not part:
+            return 1.0
+        length = len(next(iter(part)))
+        if length not in self.runs:
+            self.runs[length] = shingles(self.words, length)
+        return len(part & self.runs[length]) / len(part)
 
 
 @dataclass
@@ -55,6 +71,11 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str | None, str | None]]):
         texts = [(key, tokens(question), tokens(answer)) for key, question, answer in items]
+        # One word makes no pair: such items are looked up by their word.
+        self.single: dict[str, list[int]] = defaultdict(list)
+        for key, question, answer in texts:
+            if len(question) + len(answer) == 1:
+                self.single[(question + answer)[0]].append(key)
         texts = [t for t in texts if len(t[1]) + len(t[2]) > 1]
         self.ids = [key for key, _, _ in texts]
         self.parts = [(shingles(question), shingles(answer)) for _, question, answer in texts]
@@ -127,8 +148,10 @@ class ItemIndex:
     def leaks(self, text: str | None, threshold: float, min_overlap: float) -> list[dict]:
         """The items that ``text`` gives away, each with its best passage's score and overlaps."""
         words = tokens(text)
+        whole = [{"item_id": key, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0}
+                 for word in sorted(self.single.keys() & set(words)) for key in self.single[word]] if self.single else []
         if not words or not self.ids:
-            return []
+            return whole
         step, known = self.longest, self.term_places(words)
         sums = np.concatenate([[0.0], np.cumsum(self.most[known])])
         starts = np.arange(0, max(1, len(known)), step)
@@ -137,13 +160,12 @@ class ItemIndex:
         found: dict[int, dict] = {}
         for start in able.tolist():
             terms = np.unique(known[start:start + 2 * step])
-            passage = None
+            passage = Passage(words[start:start + 2 * step])
             for item, score in self.search(terms[terms < len(self.terms)].tolist(), threshold):
-                passage = passage or shingles(words[start:start + 2 * step])
-                question, answer = (len(part & passage) / len(part) if part else 1.0 for part in self.parts[item])
+                question, answer = map(passage.overlap, self.parts[item])
                 if min(question, answer) >= min_overlap and score > found.get(item, {"score": 0.0})["score"]:
                     found[item] = {"item_id": self.ids[item], "score": score, "question_overlap": question, "answer_overlap": answer}
-        return list(found.values())
+        return whole + list(found.values())
 
 
 def split_items(items: DataFrame, text_col: str = "text", question_share: float = 2 / 3) -> DataFrame:
@@ -168,8 +190,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_ov
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  Items are sent to
     the tasks ``shard_items`` at a time, shortest first, so an index of any size
-    is searched in bounded memory.  Items without words match nothing; null
-    texts are clean.
+    is searched in bounded memory.  Items without words match nothing, items of
+    one word every text that has it; null texts are clean.
     """
     sized = items.select("item_id", "question", "answer").orderBy(F.length("question") + F.length("answer"), "item_id")
     rows, found = (tuple(r) for r in sized.toLocalIterator()), []

@@ -102,6 +102,18 @@ def test_leaks_equal_a_search_of_all_items(spark, documents):
         assert {r.doc_id: {x.item_id for x in r.found} for r in found} == {1: {5}, 2: set(), 3: set(), 4: set()}
 
 
+def test_short_items_are_found(spark, documents):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 15)]
+    docs = documents([(n, f"some words before {text.upper()}, and some after", None) for n, text in items] + [(99, "some words before and after", None)])
+    found = decontaminate.find_leaks(docs, decontaminate.split_items(spark.createDataFrame(items, "item_id long, text string")), leaks_col="found")
+    assert {r.doc_id: [x.item_id for x in r.found] for r in found.select("doc_id", "found").collect()} == {**{n: [n] for n, _ in items}, 99: []}
+    index = decontaminate.ItemIndex([(1, "What is the capital city of France?", "Paris"), (2, "How much is six times seven?", "42")])
+    for text, leaked in [("What is the capital city of France? Answer: Paris.", [1]), ("What is the capital city of France? Rome.", []),
+                         ("How much is six times seven? 42", [2]), ("Paris 42", [])]:
+        assert [x["item_id"] for x in index.leaks(text, 0.6, 0.5)] == leaked
+    assert [x["item_id"] for x in decontaminate.ItemIndex([(3, None, "Paris")]).leaks("in paris", 0.6, 0.5)] == [3]
+
+
 def test_quality_separates_held_out_documents(spark, documents):
     random.seed(11)
     vowels = ["ba", "re", "ti", "mo", "lu", "ne"]
