@@ -26,6 +26,8 @@ CONTAINERS = BLOCKS - frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr tbody thead tfo
 # Elements that a new one of the same kind closes.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NEVER_TEXT = frozenset("script style noscript template title iframe object svg math select textarea button canvas audio video head".split())
+# Elements that may stand in a <head>; any other one ends it, and so does text.
+IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript noframes template".split())
 NOT_CONTENT = frozenset("nav footer aside form dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 # Parts of class names and ids that declare an element to be something else than content.
@@ -82,6 +84,8 @@ class PageLines(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.pop_to(len(self.stack) - 1)
         if tag in BLOCKS:
             self.end_line()
             self.close_open({"p"})
@@ -128,6 +132,8 @@ class PageLines(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self.pop_to(len(self.stack) - 1)
         if not self.stack[-1][2]:
             self.text.append(data)
             if self.open["a"]:

@@ -77,6 +77,8 @@ def test_personal_spans_are_learned_and_masked(spark, documents):
      "</article><footer>f</footer>", "T\n\nOne two\n\n."),
     ("<div id=menu><a>Home</a></div><div id=content><h1>Title</h1><div><p>A long first paragraph of text.<p>A second one.<ul><li>a<li>b</ul></div></div>"
      "<div class='cookie-notice'>We use cookies</div>", "Title\n\nA long first paragraph of text.\n\nA second one.\n\na\n\nb"),
+    ("<html><head><title>T</title><meta name=a><noscript><p>no</p></noscript><h1>Head</h1><p>One two", "Head\n\nOne two"),
+    ("<head><title>T</title>\n<img src=a>one <b>two</b>", "one two"), ("<head><title>T</title>\nplain <b>text</b>", "plain text"),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
