@@ -31,7 +31,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 NUMBER = re.compile(r"(?<![0-9A-Za-z.,/-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,30}(?![0-9A-Za-z])")
-ASSIGNED = re.compile(r"[=:][ ]?[\"']?([A-Za-z0-9_/+.~-]{16,512})")
+SECRET_CHARS = 16
+ASSIGNED = re.compile(rf"[=:][ ]?[\"']?([A-Za-z0-9_/+.~-]{{{SECRET_CHARS},}})")
 
 # Words before a span that tell what it is.
 PERSONAL_WORDS = frozenset("""phone tel telephone mobile cell call fax contact whatsapp card visa mastercard amex account iban passport ssn
@@ -92,6 +93,12 @@ def votes(text: str, start: int, end: int, near_base: bool) -> list[int]:
     ]
 
 
+def _mostly_outside(taken: list[tuple[int, int]], starts: list[int], ends: list[int], start: int, end: int) -> bool:
+    """Whether base spans lie only within a string and leave enough of it for a secret, as chance digits in a long key do."""
+    j, k = np.searchsorted(starts, [start, end]).tolist()
+    return not (j and ends[j - 1] > start) and ends[k - 1] <= end and end - start - sum(b - a for a, b in taken[j:k]) >= SECRET_CHARS
+
+
 def find_spans(text: str | None) -> list[dict]:
     """Base spans, whose signature is null, and candidates with their kind, votes and length class as signature."""
     if not text:
@@ -107,7 +114,7 @@ def find_spans(text: str | None) -> list[dict]:
     last = {"secret": -1, "number": -1}
     for kind, start, end in sorted(candidates, key=lambda c: c[1]):
         k = int(np.searchsorted(starts, end))
-        if (k and ends[k - 1] > start) or start < max(last.values()):
+        if (k and ends[k - 1] > start and not (kind == "secret" and _mostly_outside(taken, starts, ends, start, end))) or start < max(last.values()):
             continue
         last[kind] = end
         near = bool((k and start - ends[k - 1] < 80) or (k < len(starts) and starts[k] - end < 80))

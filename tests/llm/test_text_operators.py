@@ -70,6 +70,16 @@ def test_personal_spans_are_learned_and_masked(spark, documents):
     assert texts[1] == 'text 1 with token = "<SECRET>" and <EMAIL>' and texts[200] is None and texts[100] == rows[40][1]
 
 
+def test_long_secrets_are_found_whole():
+    random.seed(13)
+    secret = "".join(random.choices("abcdefXYZ0123456789_-", k=5000))  # made up for the test
+    for value in (secret, f"{secret}x4111111111111111x{secret}"):
+        text = f'api_key = "{value}" end'
+        spans = personal_data.find_spans(text)
+        assert ("secret", 11, 11 + len(value)) in [(s["kind"], s["start"], s["end"]) for s in spans]
+        assert personal_data._masked(text, spans) == 'api_key = "<SECRET>" end'
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just text", "just text"), ("<nav>only a menu</nav>", ""), ("<script>var a = '<p>no</p>'</script>", ""),
     ("<p class=ad>buy<p>keep &amp; read<br>on", "keep & read on"),
