@@ -34,9 +34,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies; rows that repeat are kept once."""
-    first = simhash.simhash_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document, that with the smallest id, of each group of near copies; rows that repeat are kept once.
+
+    Ids may be null or repeat, so rows are told apart by id and text; those without an id come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    groups = simhash.simhash_groups(docs.select(key.alias("key"), "text"), id_col="key")
+    first = groups.filter(F.col("key") == F.col("component_id")).select(F.col("key").alias("first")).distinct()
+    return docs.join(first, key == F.col("first"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,6 +21,13 @@ def test_stages_take_effect(spark, data_dir):
     assert docs.filter("n_chars <> length(text) OR score <> 'extra' OR taken <> 1").isEmpty()
 
 
+def test_one_copy_stays_of_each_group(spark, documents):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(None, a), (None, a), (None, b), (1, b), (2, c), (2, b), (3, c), (3, c)]
+    kept = corpus_pipeline.keep_first_copies(spark, documents([(i, t, None) for i, t in rows]), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (1, b), (2, c)]
+
+
 def test_empty_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").filter("false")
