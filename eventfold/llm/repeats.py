@@ -119,9 +119,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_documents: int = CHU
         first = _groups(keys)
         if not len(first):
             return pa.table({"shard": pa.array([], pa.int32()), "chunk": pa.array([], pa.int32()), "data": pa.array([], pa.binary())})
-        last = np.concatenate([first[1:], [len(keys)]]) - 1
+        rank = chunk.rank[doc]
         anchor = np.bitwise_or.reduceat((start - chunk.starts[doc]) % block == 0, first)
-        value = (keys[first] & SUFFIX) | anchor * ANCHOR | (chunk.rank[doc[first]] != chunk.rank[doc[last]]) * SHARED
+        value = (keys[first] & SUFFIX) | anchor * ANCHOR | (np.minimum.reduceat(rank, first) != np.maximum.reduceat(rank, first)) * SHARED
         packed, parts = _pack(value, 5), _by_shard(_shard(keys[first], shards), shards)
         return pa.table({"shard": pa.array([s for s, _ in parts], pa.int32()), "chunk": pa.array([key[0].as_py()] * len(parts), pa.int32()),
                          "data": pa.array([packed[rows_].tobytes() for _, rows_ in parts], pa.binary())})

@@ -110,6 +110,14 @@ def test_repeated_passages_equal_brute_force(spark, documents):
             assert (row.n_words, row.n_removed, row.kept) == (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
 
 
+def test_passages_of_repeated_ids_are_removed(spark, documents):
+    shared = " ".join(f"w{i}" for i in range(12))
+    for later in (5, None):
+        docs = documents([(later, f"{shared} x", None), (3, shared, None), (later, f"{shared} y", None)]).coalesce(1)
+        got = repeats.remove_repeats(docs, window=10).collect()
+        assert sorted((r.doc_id or 5, r.kept) for r in got) == [(3, shared), (5, "x"), (5, "y")]
+
+
 def test_mix_meets_its_targets(spark, documents):
     random.seed(6)
     rows = [(i, "w " * random.randint(0, 30), random.choice(["a", "a", "a", "b", None, "é"])) for i in range(500)] + [(900, None, "only empty")]
