@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm import (decontaminate, html_text, line_quality, mixing, personal_data, polytope, repeats, simhash,
-                           token_counts)
+from eventfold.llm import (decontaminate, divergence, html_text, line_quality, merkle, mixing, personal_data, piece_encoding,
+                           polytope, repeats, simhash, token_counts)
 from eventfold.llm.words import word_count
 from eventfold.sources.store import cut_lineage
 
@@ -88,3 +88,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in a passage of 50 words or more that an earlier document has."""
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the SentencePiece model in TOKENIZER_DIR and decoded again, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encode_documents(_table(spark, folder, "documents"), path)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(docs: DataFrame, received_chars: Column) -> DataFrame:
+    """Proofs of all documents in one manifest, checked with each document as a reader received it.
+
+    ``received_chars`` is the length that the reader was told; all else is as in ``docs``.
+    """
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    received = F.when(~received_chars.eqNullSafe(F.col("n_chars")), digest(received_chars))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), received.alias("received"))
+    proven = merkle.prove_rows(leaves, "lang", "doc_id")
+    folded = proven.withColumn("folded", merkle.folded_root(F.coalesce("received", "digest"), "steps", "siblings"))
+
+    def text(digests: Column) -> Column:
+        return F.lower(F.hex(digests))
+
+    subroot, root = F.col("roots")[0], F.col("roots")[1]
+    return folded.select(
+        "doc_id", text(F.col("digest")).alias("leaf"), text(subroot).alias("subroot"), text(root).alias("root"),
+        F.sha2(text(F.col("siblings")), 256).alias("proof_sha256"), text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == root).alias("verified"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance between the vocabularies of all sources of each language, and the terms that set each source off."""
+    return divergence.compare_sources(_table(spark, folder, "documents"))
