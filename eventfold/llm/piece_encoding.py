@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in pieces
 NO_PIECE = float("-inf")
-CACHED_UNITS = 400_000
+CACHED_UNITS = 800_000
 CACHED_LENGTH = 64
 
 
@@ -81,12 +81,22 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def _units(pieces: Iterable[str]) -> re.Pattern[str]:
-    """Cuts a text where no piece reaches over: around characters that stand alone and, usually, before a space."""
-    longer = [piece for piece in pieces if len(piece) > 1]
-    joined = re.escape("".join(sorted(set("".join(longer)) - {SPACE})))
-    if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in longer):
+    """Cuts a text where no piece reaches over, such as between words, letters and signs, or different scripts.
+
+    Characters that stand side by side in a piece, directly or through others, are one kind; only
+    spaces may stand before any kind, and nowhere else if no piece has them there.
+    """
+    kinds: dict[str, set[str]] = {}
+    for piece in pieces:
+        if len(found := set(piece) - {SPACE}) > 1 or len(piece) > 1 and found:
+            kind = set.union(found, *[kinds[c] for c in found if c in kinds])
+            kinds |= dict.fromkeys(kind, kind)
+    classes = sorted({"".join(sorted(kind)) for kind in kinds.values()})
+    joined = re.escape("".join(classes))
+    if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
         return re.compile(f"[{SPACE}{joined}]+|[^{SPACE}{joined}]")
-    return re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|[^{SPACE}{joined}]")
+    runs = "|".join(f"[{re.escape(kind)}]+" for kind in sorted(classes, key=len, reverse=True))
+    return re.compile(f"{SPACE}*(?:{runs})|{SPACE}+|[^{SPACE}{joined}]")
 
 
 def _pack(ids: Iterable[int]) -> bytes:
@@ -118,10 +128,13 @@ class Encoder(dict):
         self.find_units = _units(vocabulary.ids).findall
         self.apart = Neighbours(vocabulary.scores)
         self.tokens = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in vocabulary.whole:
-            if len(token) > 1:  # any single character is a token too
-                self.tokens.add_word(token)
+        longer = [token for token in vocabulary.whole if len(token) > 1]  # any single character is a token too
+        for token in longer:
+            self.tokens.add_word(token)
         self.tokens.make_automaton()
+        known = set(longer)
+        # The next shorter token with which a token begins.
+        self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 1, -1) if t[:n] in known), t[0]) for t in longer}
 
     def __call__(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of a text, between the begin and end ids; null is empty."""
@@ -141,32 +154,33 @@ class Encoder(dict):
         """The ids of a character without a piece, one for each of its bytes."""
         return b"".join([self.bytes[b] for b in character.encode()])
 
+    def longest(self, text: str, begin: int) -> str:
+        """The longest token that begins at ``begin``."""
+        for last, length in self.tokens.iter_long(text, begin):
+            if last + 1 - length == begin:
+                return text[begin:last + 1]
+            break
+        return text[begin]
+
     def split(self, unit: str) -> list[str]:
         """The tokens of a text."""
-        size = len(unit)
-        ends = [[end] for end in range(1, size + 1)]
-        for last, length in self.tokens.iter(unit):
-            ends[last + 1 - length].append(last + 1)  # for each begin, shorter tokens come first
-        failed = bytearray(size + 1)
+        failed = bytearray(len(unit) + 1)
         taken: list[str] = []
-        last = ""
-        untried = ends[0]
-        begin = 0
-        while begin < size:
-            while untried:
-                end = untried.pop()
-                if not failed[end] and (not taken or self.apart[last, unit[begin:end]]):
-                    last = unit[begin:end]
-                    taken.append(last)
-                    begin = end
-                    untried = ends[end] if end < size else []
-                    break
+        begin, token = 0, self.longest(unit, 0)
+        while True:
+            while token and (failed[begin + len(token)] or taken and not self.apart[taken[-1], token]):
+                token = self.shorter.get(token)
+            if token:
+                taken.append(token)
+                begin += len(token)
+                if begin == len(unit):
+                    return taken
+                token = self.longest(unit, begin)
             else:
                 failed[begin] = 1
-                begin -= len(taken.pop())
-                untried = ends[begin]
-                last = taken[-1] if taken else ""
-        return taken
+                token = taken.pop()
+                begin -= len(token)
+                token = self.shorter.get(token)
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
