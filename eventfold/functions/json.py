@@ -8,6 +8,8 @@ exactly when they hold the same parsed JSON.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,15 +47,36 @@ def object_keys(value: Column) -> Column:
     return F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
 
 
+# The parts of JSON text: strings, numbers, and whatever lies between them.
+JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][-+.0-9eE]*|[^"0-9-]+'
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _number_text(written: Column) -> Column:
+    """A number as text: one text per whole number, else as it is."""
+    number = written.try_cast("double")
+    whole = (number == F.floor(number)) & (F.abs(number) <= 2**53)
+    return F.when(whole, number.cast("decimal(20,0)").cast("string")).otherwise(written)
+
+
 def json_text(value: Column) -> Column:
     """Canonical JSON text of a VARIANT (SQL null stays SQL null).
 
-    A whole number has one text however it is written: 100, 100.0 and 1e2 are
-    all ``100``.  (Numbers with an exponent are doubles, exact up to 2^53.)
+    A whole number has one text however it is written, also inside objects and
+    arrays: 100, 100.0 and 1e2 are all ``100``.  (Numbers with an exponent are
+    doubles, exact up to 2^53.)
     """
-    number = F.when(F.schema_of_variant(value) == "DOUBLE", F.try_variant_get(value, "$", "double"))
-    whole = (number == F.floor(number)) & (F.abs(number) <= 2**53)
-    return F.when(whole, number.cast("decimal(20,0)").cast("string")).otherwise(F.to_json(value))
+    def canonical(text: Column) -> Column:
+        parts = F.transform(F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0)), lambda part: F.when(
+            part.rlike("^-?[0-9].*[.E]"), _number_text(part)).otherwise(part))
+        return (F.when(text.rlike("^-?[0-9].*[.E]"), _number_text(text))
+                .when(text.rlike(r"^[\[{]") & text.rlike("[0-9][.E]"), F.array_join(parts, "")).otherwise(text))
+
+    return bind(F.to_json(value), canonical)
 
 
 def object_as_json_map(value: Column) -> Column:
@@ -62,14 +85,7 @@ def object_as_json_map(value: Column) -> Column:
     return F.transform_values(as_map, lambda k, v: json_text(v))
 
 
-def fits_type(value_json: Column, spark_type: Column) -> Column:
-    """Whether non-null JSON text fits a catalog ``spark_type``.
-
-    string needs a JSON string, boolean true or false, int a whole JSON number
-    within INT range (3 and 3.0 alike), date a JSON string holding a valid YYYY-MM-DD day.
-    JSON null fits every type; an unknown type fits nothing.
-    """
-    v = F.try_parse_json(value_json)
+def _fits(v: Column, spark_type: Column) -> Column:
     kind = json_kind(v)
     number = F.when(kind == "number", F.try_variant_get(v, "$", "decimal(38,10)"))
     as_text = F.try_variant_get(v, "$", "string")
@@ -84,18 +100,25 @@ def fits_type(value_json: Column, spark_type: Column) -> Column:
             .otherwise(False))
 
 
+def fits_type(value_json: Column, spark_type: Column) -> Column:
+    """Whether non-null JSON text fits a catalog ``spark_type``.
+
+    string needs a JSON string, boolean true or false, int a whole JSON number
+    within INT range (3 and 3.0 alike), date a JSON string holding a valid YYYY-MM-DD day.
+    JSON null fits every type; an unknown type fits nothing.
+    """
+    return bind(F.try_parse_json(value_json), lambda v: _fits(v, spark_type))
+
+
 def typed_value(value_json: Column, spark_type: str) -> Column:
     """JSON text typed as ``spark_type`` when it fits, else null."""
-    v = F.try_parse_json(value_json)
-    fits = fits_type(value_json, F.lit(spark_type)) & (json_kind(v) != "null")
-    if spark_type == "string":
-        out = F.try_variant_get(v, "$", "string")
-    elif spark_type == "boolean":
-        out = F.try_variant_get(v, "$", "boolean")
-    elif spark_type == "int":
-        out = F.try_variant_get(v, "$", "int")
-    elif spark_type == "date":
-        out = F.try_to_date(F.try_variant_get(v, "$", "string"), "yyyy-MM-dd")
-    else:
+    readers = {
+        "string": lambda v: F.try_variant_get(v, "$", "string"),
+        "boolean": lambda v: F.try_variant_get(v, "$", "boolean"),
+        "int": lambda v: F.try_variant_get(v, "$", "int"),
+        "date": lambda v: F.try_to_date(F.try_variant_get(v, "$", "string"), "yyyy-MM-dd"),
+    }
+    if spark_type not in readers:
         raise ValueError(f"unknown spark_type {spark_type!r}")
-    return F.when(fits, out)
+    return bind(F.try_parse_json(value_json), lambda v: F.when(
+        _fits(v, F.lit(spark_type)) & (json_kind(v) != "null"), readers[spark_type](v)))

@@ -46,6 +46,16 @@ def _allowed(mapping: dict[str, list[str]], tag: Column) -> Column:
     return out
 
 
+def _parsed_once(columns: list[str], **parsed: Column) -> list[Column]:
+    """``columns`` and the ``parsed`` ones, as a generator of one row.
+
+    Spark copies an expression into every filter and projection above it that
+    uses it.  It does not do so across a generator, so what is parsed here is
+    parsed once per record, whatever later steps do with it.
+    """
+    return [*map(F.col, columns), F.inline(F.array(F.struct(*[value.alias(name) for name, value in parsed.items()])))]
+
+
 def classify_actions(raw: DataFrame) -> DataFrame:
     """Add ``type``, ``text``, ``id`` and ``reason`` to the raw action log.
 
@@ -79,15 +89,15 @@ def classify_actions(raw: DataFrame) -> DataFrame:
               .when(~F.coalesce(tag.isin(*ACTION_TYPES), F.lit(False)), "unknown_type")
               .when(unknown_property, "unknown_property")
               .when(bad_value, "bad_value"))
-    valid = reason.isNull()
-    typed = parts.select(
-        *raw.columns,
-        reason.alias("reason"),
-        F.when(valid, tag).alias("type"),
-        F.when(valid & (F.col("_text_kind") == "string"), F.try_variant_get(v, "$.text", "string")).alias("text"),
-        F.when(valid & (F.col("_id_kind") == "string"), F.try_variant_get(v, "$.id", "string")).alias("id"),
-    )
-    return typed
+    checked = parts.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    return checked.select(_parsed_once(
+        raw.columns,
+        reason=F.col("_reason"),
+        type=F.when(valid, tag),
+        text=F.when(valid & (F.col("_text_kind") == "string"), F.try_variant_get(v, "$.text", "string")),
+        id=F.when(valid & (F.col("_id_kind") == "string"), F.try_variant_get(v, "$.id", "string")),
+    ))
 
 
 def _with_attribute(kinds: dict[str, list[str]]) -> list[str]:
@@ -171,11 +181,10 @@ def classify_transactions(raw: DataFrame, kinds: dict[str, list[str]] | None = N
               .when(F.size(F.array_remove(F.col("_keys"), "facts")) > 0, "unknown_property")
               .when(F.coalesce(F.col("_facts_kind"), F.lit("")) != "array", "missing_facts")
               .when(F.col("_bad_fact"), "bad_fact"))
-    typed = checked.withColumn("reason", reason)
-    return typed.select(
-        *raw.columns, "reason",
-        F.when(F.col("reason").isNull(), F.transform(F.col("_elements"), lambda f: fact_struct(f, kinds)))
-        .alias("facts"))
+    return checked.withColumn("_reason", reason).select(_parsed_once(
+        raw.columns,
+        reason=F.col("_reason"),
+        facts=F.when(F.col("_reason").isNull(), F.transform(F.col("_elements"), lambda f: fact_struct(f, kinds)))))
 
 
 def distinct_facts(facts: Column) -> Column:
@@ -195,7 +204,7 @@ def classify_entity_records(raw: DataFrame) -> DataFrame:
               .when(F.col("fields").isNull(), F.lit(None).cast("string"))
               .when(v.isNull(), "bad_json")
               .when(F.col("_kind") != "object", "not_object"))
-    return kinds.select(*raw.columns, reason.alias("reason"))
+    return kinds.select(_parsed_once(raw.columns, reason=reason))
 
 
 def entity_field_map(fields: Column) -> Column:

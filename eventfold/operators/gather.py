@@ -11,6 +11,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.functions.json import bind
 from eventfold.operators.decode import ATTRIBUTE_RETRACTION, ENTITY_RETRACTION, VALUE_ASSERTION
 
 FIELDS_TYPE = "map<string,string>"
@@ -53,6 +54,24 @@ def fold_facts(facts: Column, rules: dict[str, FoldRule] | None = None) -> Colum
     return F.aggregate(facts, empty_fields(), step, lambda m: F.when(F.size(m) > 0, m))
 
 
+def fold_entities(facts: Column, rules: dict[str, FoldRule] | None = None) -> Column:
+    """ARRAY<STRUCT<entity, fields>>: the facts of each entity folded in their order.
+
+    Facts are sorted by entity, so each entity's are side by side and are read
+    once: the time is that of sorting, however many entities there are.
+    """
+    ordered = F.array_sort(F.transform(facts, lambda f, i: F.struct(f["entity"].alias("entity"), i.alias("pos"), f.alias("fact"))))
+
+    def each(rows: Column) -> Column:
+        starts = F.filter(F.transform(rows, lambda r, i: F.when(
+            (i == 0) | ~r["entity"].eqNullSafe(F.get(rows, i - 1)["entity"]), i)), lambda i: i.isNotNull())
+        return bind(starts, lambda first: F.transform(first, lambda begin, k: bind(
+            F.slice(rows, begin + 1, F.coalesce(F.get(first, k + 1), F.size(rows)) - begin),
+            lambda own: F.struct(own[0]["entity"].alias("entity"), fold_facts(own["fact"], rules).alias("fields")))))
+
+    return bind(ordered, each)
+
+
 def gather_with_rules(transactions: DataFrame, rules: dict[str, FoldRule] | None = None,
                       keep: list[str] | None = None) -> DataFrame:
     """One row per transaction and distinct entity among its facts, with the folded map.
@@ -61,13 +80,8 @@ def gather_with_rules(transactions: DataFrame, rules: dict[str, FoldRule] | None
     Transactions without facts give no rows.
     """
     keep = keep if keep is not None else [c for c in transactions.columns if c != "facts"]
-    facts = F.col("facts")
-    entities = F.array_distinct(F.transform(facts, lambda f: f["entity"]))
-    per_entity = F.transform(entities, lambda e: F.struct(
-        e.alias("entity"),
-        fold_facts(F.filter(facts, lambda f: f["entity"].eqNullSafe(e)), rules).alias("fields")))
     return (transactions
-            .select(*keep, F.inline(per_entity))
+            .select(*keep, F.inline(fold_entities(F.col("facts"), rules)))
             .select(*keep, "entity", "fields"))
 
 

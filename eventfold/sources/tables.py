@@ -85,12 +85,23 @@ def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def on_all_cores(log: DataFrame) -> DataFrame:
+    """A log of transactions, dealt to all cores if its files are fewer than these.
+
+    A transaction may hold hundreds of facts, so parsing takes far longer than
+    reading.  A log of many files is left where it is read; one of few files is
+    small enough to move.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    return log.repartition(cores) if log.rdd.getNumPartitions() < cores else log
+
+
 def action_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, folder, "action_log")
 
 
 def tx_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_log(spark, folder, "tx_log")
+    return on_all_cores(read_log(spark, folder, "tx_log"))
 
 
 def fact_log(spark: SparkSession, folder: str) -> DataFrame:
