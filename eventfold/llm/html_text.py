@@ -25,17 +25,21 @@ form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary
 CONTAINERS = BLOCKS - frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr tbody thead tfoot".split())
 # Elements that a new one of the same kind closes.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-NEVER_TEXT = frozenset("script style noscript template title iframe object svg math select textarea button canvas audio video head".split())
+NEVER_TEXT = frozenset("script style noscript template title iframe object svg select textarea button canvas audio video head annotation annotation-xml".split())
 # Elements that may stand in a <head>; any other one ends it, and so does text.
 IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript noframes template".split())
 NOT_CONTENT = frozenset("nav footer aside form dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
-# Parts of class names and ids that declare an element to be something else than content.
+# Words that a class name or id is made of when it declares an element to be something else than content.
 NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
 notice notices sidebar menu navbar nav navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond share
-sharing social related newsletter subscribe subscription popup modal overlay login signup search widget""".split())
-IN_ARTICLE = frozenset("ad ads advert advertisement sponsored comment comments".split())
-NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
+sharing social related newsletter subscribe subscription popup modal overlay login signup search widget widgets""".split())
+# Those that do so within an article too, where many others are ordinary headings.
+IN_ARTICLE = NAMES - frozenset("banner promotion footer header masthead respond related overlay login signup search widget widgets".split())
+# Words that may stand beside them, as in "comments-section" or "left-sidebar".
+BESIDE = frozenset("""area bar block body bottom box button buttons container content form global group holder inner item items left link links list
+main outer page panel right section site slot top unit wrap wrapper""".split())
+WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
 
@@ -117,9 +121,13 @@ class PageLines(HTMLParser):
         values = dict(attrs)
         if "hidden" in values or (values.get("role") or "").lower() in ROLES:
             return True
-        names = f"{values.get('class') or ''} {values.get('id') or ''}"
-        parts = {part.lower() for part in NAME_PART.findall(names)}
-        return bool(parts & (IN_ARTICLE if tag == "article" else NAMES - {"header"} if in_article else NAMES))
+        names = (values.get("class") or "").split()
+        # Within an article, ids of headings and sections name their subject.
+        if not in_article or tag == "div":
+            names += (values.get("id") or "").split()
+        declaring = IN_ARTICLE if in_article or tag == "article" else NAMES
+        words = [{word.lower() for word in WORD.findall(name)} for name in names]
+        return any(found & declaring and found <= declaring | BESIDE for found in words)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -140,8 +148,48 @@ class PageLines(HTMLParser):
                 self.linked += len(data)
 
 
+def smoothed_ratios(lines: list[tuple[str, int, int, int, bool]]) -> np.ndarray:
+    """Characters per tag of each line, averaged over its neighbours."""
+    ratio = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
+    return np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, mode="valid")
+
+
+def content_lines(page: PageLines, ratios: np.ndarray) -> list[bool]:
+    """Which lines are content, given their smoothed ratios.
+
+    Lines above the mean ratio form clusters; the text in clusters that each
+    element holds tells where the content is.  An article with most of it is the
+    content.  Else all text is, but for elements beside the clusters that
+    consist of links for the most part: menus that are not declared as such.
+    """
+    lines, parents = page.lines, page.parents
+    allowed = np.array([content for *_, content in lines])
+    if not allowed.any():
+        return allowed.tolist()
+    clustered = allowed & (ratios >= min(ratios[allowed].mean(), ratios[allowed].max()))
+    held, size, linked = np.zeros((3, len(parents)), dtype=np.int64)
+    for (text, _, links, element, content), dense in zip(lines, clustered.tolist()):
+        held[element] += len(text) * dense
+        size[element] += len(text) * content
+        linked[element] += links * content
+    for i in range(len(parents) - 1, 0, -1):
+        for total in (held, size, linked):
+            total[parents[i]] += total[i]
+    for tag in ("article", "main"):
+        of_kind = [i for i, found in enumerate(page.tags) if found == tag]
+        region = max(of_kind, key=held.__getitem__, default=0)  # the outermost if one holds another
+        if region and 2 * held[region] >= held[0]:
+            return [content and region <= element <= page.last[region] for *_, element, content in lines]
+    core = max(i for i, total in enumerate(held) if total >= 0.8 * held[0])
+    menu = [False] * len(parents)
+    for i in range(1, len(parents)):
+        beside = not core <= i <= page.last[core] and not held[i]
+        menu[i] = menu[parents[i]] or bool(beside and 2 * linked[i] > size[i])
+    return [content and not menu[element] for *_, element, content in lines]
+
+
 def main_text(html: str | None) -> str:
-    """The blocks of the content region, separated by an empty line; empty if there is none."""
+    """The content of a page as blocks separated by an empty line; empty if there is none."""
     if not html:
         return ""
     page = PageLines()
@@ -149,38 +197,9 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     page.pop_to(0)
-    lines = page.lines
-    if not lines:
-        return ""
-    articles = {i for i, tag in enumerate(page.tags) if tag in ("article", "main")}
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _, _ in lines])
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, mode="valid")
-    allowed = np.array([content for *_, content in lines])
-    if not allowed.any():
+    if not page.lines:
         return ""
-    dense = allowed & (smooth >= min(smooth[allowed].mean(), smooth[allowed].max()))
-    size, votes = [0] * len(page.parents), [0] * len(page.parents)
-    for (text, _, _, element, yes), vote in zip(lines, dense.tolist()):
-        size[element] += len(text) * yes
-        votes[element] += len(text) * vote
-    for i in range(len(size) - 1, 0, -1):
-        size[page.parents[i]] += size[i]
-        votes[page.parents[i]] += votes[i]
-    region = max(i for i, held in enumerate(votes) if held >= 0.8 * votes[0])
-    inside, above = region, region
-    while above and above not in articles:
-        above = page.parents[above]
-    if above:
-        region = above
-        while (above := page.parents[above]):
-            region = above if above in articles and page.tags[above] == "article" else region
-    else:
-        # Headings often stand beside the text's own element: take in parents that add little.
-        while region and size[page.parents[region]] <= 1.5 * size[inside]:
-            region = page.parents[region]
-    menu = [not articles and linked > 0.5 * len(text) for text, _, linked, _, _ in lines]
-    return "\n\n".join(text for (text, _, _, element, content), links in zip(lines, menu)
-                       if content and not links and region <= element <= page.last[region])
+    return "\n\n".join(text for (text, *_), content in zip(page.lines, content_lines(page, smoothed_ratios(page.lines))) if content)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

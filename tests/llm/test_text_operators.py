@@ -88,12 +88,29 @@ def test_long_secrets_are_found_whole():
     ("<div id=menu><a>Home</a></div><div id=content><h1>Title</h1><div><p>A long first paragraph of text.<p>A second one.<ul><li>a<li>b</ul></div></div>"
      "<div class='cookie-notice'>We use cookies</div>", "Title\n\nA long first paragraph of text.\n\nA second one.\n\na\n\nb"),
     ("<html><head><title>T</title><meta name=a><noscript><p>no</p></noscript><h1>Head</h1><p>One two", "Head\n\nOne two"),
+    # Everything in an article stays but for what is declared to be something else as a whole.
+    ("<article><h2 id=related-work>Related work</h2><p>One.</p><section id=search-algorithms><p>Two.</p></section>"
+     "<section class=widget-theory><p>Three.</p></section><div class=share-buttons>Share</div><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math>, so."
+     "<p><a href=a>A paragraph that is a link</a></p><div class='related'>More for you</div></article>",
+     "Related work\n\nOne.\n\nTwo.\n\nThree.\n\nIf x=1, so.\n\nA paragraph that is a link\n\nMore for you"),
+    ("<div><p>" + "A long paragraph of the text. " * 9 + "</p><p><a href=a>See this page</a></div><ol>" + "<li>step" * 200 + "</ol>",
+     "\n\n".join([("A long paragraph of the text. " * 9).strip(), "See this page"] + ["step"] * 200)),
+    ("<div class=x><ul><li><a>Home</a><li><a>About</a></ul></div><div><h1>Title</h1><p>" + "Words of the text. " * 9 + "</p></div>",
+     "Title\n\n" + ("Words of the text. " * 9).strip()),
     ("<head><title>T</title>\n<img src=a>one <b>two</b>", "one two"), ("<head><title>T</title>\nplain <b>text</b>", "plain text"),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_smoothed_ratios_choose_the_content():
+    page = html_text.PageLines()
+    page.feed("<article><p>first text</p></article><article><p>second text</p></article>")
+    page.close()
+    assert html_text.content_lines(page, np.array([9.0, 1.0])) == [True, False]
+    assert html_text.content_lines(page, np.array([1.0, 9.0])) == [False, True]
+
+
 def test_leaks_equal_a_search_of_all_items(spark, documents):
     random.seed(7)
     words = [f"w{i}" for i in range(60)]
