@@ -34,14 +34,16 @@ def valid_actions(spark: SparkSession, folder: str, columns: list[str] | None =
 
 
 def valid_transactions(spark: SparkSession, folder: str, columns: list[str] | None = None,
-                       kinds: dict[str, list[str]] | None = None, keep_copies: bool = False) -> DataFrame:
+                       kinds: dict[str, list[str]] | None = None, keep_copies: bool = False,
+                       log: DataFrame | None = None) -> DataFrame:
     """Valid transactions with ``facts`` ARRAY<FACT> (all elements, in order), one row per seq.
 
     ``keep_copies`` leaves redelivered copies in and so needs no shuffle, for
-    jobs that only take the newest value of something.
+    jobs that only take the newest value of something.  ``log`` is another
+    transaction log to read than the folder's ``tx_log``.
     """
     columns = columns or TX_COLUMNS
-    classified = classify_transactions(tables.tx_log(spark, folder), kinds)
+    classified = classify_transactions(log if log is not None else tables.tx_log(spark, folder), kinds)
     records = classified.select(*columns, "reason")
     return only_valid(records if keep_copies else distinct_records(records))
 

@@ -19,7 +19,7 @@ TX_FACT_COLUMNS = ["seq", "tx_key", "owner_id", "pos", "kind", "entity", "namesp
 
 def split_transactions(spark: SparkSession, folder: str, out: str) -> tuple[str, str]:
     """Write valid transactions and rejected records as two tables under ``out``."""
-    classified = classify_transactions(tables.tx_log(spark, folder))
+    classified = classify_transactions(tables.on_all_cores(tables.tx_log(spark, folder)))
     rows = distinct_records(classified.select(
         "seq", "tx_key", "owner_id", "logged_at", "reason",
         F.when(F.col("reason").isNull(), F.size("facts")).cast("int").alias("fact_count"),
@@ -45,10 +45,12 @@ def transaction_dead_letters(spark: SparkSession, folder: str, out: str | None =
     return store.read_table(spark, rejected).select("seq", "tx_key", "owner_id", "payload", "reason")
 
 
-def fact_table(spark: SparkSession, folder: str, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
-    """Every fact of every valid transaction, with its position (repeats kept)."""
+def fact_table(spark: SparkSession, folder: str, extra: list[str] | None = None, keep_copies: bool = False,
+               name: str = "tx_log") -> DataFrame:
+    """Every fact of every valid transaction of the log ``name``, with its position (repeats kept)."""
     keep = ["seq", "tx_key", "owner_id"] + (extra or [])
-    return explode_rows(valid_transactions(spark, folder, keep + ["facts"], keep_copies=keep_copies), keep=keep)
+    log = tables.on_all_cores(tables.read_log(spark, folder, name))
+    return explode_rows(valid_transactions(spark, folder, keep + ["facts"], keep_copies=keep_copies, log=log), keep=keep)
 
 
 def explode_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,13 +85,14 @@ def encode_log(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return store.read_table(spark, f"{out}/entity_log_json")
 
 
-def state_facts(spark: SparkSession, folder: str, materialize: bool = False, keep_copies: bool = False) -> DataFrame:
+def state_facts(spark: SparkSession, folder: str, materialize: bool = False, keep_copies: bool = False,
+                name: str = "tx_log") -> DataFrame:
     """Facts in fold order; ``materialize`` checkpoints them for jobs that read them many times.
 
     Folding to a state takes the newest fact of each field, so there redelivered
     copies may be kept.
     """
-    facts = fact_table(spark, folder, keep_copies=keep_copies).select(*st.FACT_COLUMNS)
+    facts = fact_table(spark, folder, keep_copies=keep_copies, name=name).select(*st.FACT_COLUMNS)
     return store.cut_lineage(facts) if materialize else facts
 
 

@@ -69,6 +69,7 @@ ATTRIBUTE_CATALOG = T.StructType([
 SCHEMAS = {
     "action_log": ACTION_LOG,
     "tx_log": TX_LOG,
+    "list_log": TX_LOG,
     "fact_log": FACT_LOG,
     "entity_log": ENTITY_LOG,
     "legacy_todos": LEGACY_TODOS,
@@ -101,7 +102,7 @@ def action_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tx_log(spark: SparkSession, folder: str) -> DataFrame:
-    return on_all_cores(read_log(spark, folder, "tx_log"))
+    return read_log(spark, folder, "tx_log")
 
 
 def fact_log(spark: SparkSession, folder: str) -> DataFrame:
