@@ -13,7 +13,7 @@ from eventfold.operators.upsert import PARTS, current_table, merge_facts
 from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
 from eventfold.sources.versioned import append_new, merge_by_key, read_versioned
-from eventfold.streaming.runner import batch_writer, run_until_caught_up, table_stream
+from eventfold.streaming.runner import batch_writer, run_until_caught_up, sorted_batches, table_stream
 from eventfold.streaming.stateful import assemble_groups, fold_entities, replay_owners
 
 
@@ -139,6 +139,12 @@ def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = No
                                         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
 
 
+def _dead_letters(replayed: DataFrame) -> DataFrame:
+    """Invalid actions, and those without effect; a delete of any id at all is a fact."""
+    missed = (F.col("out") == "miss") & ((F.col("type") != "DELETE_TODO") | F.col("id").isNull())
+    return replayed.filter((F.col("out") == "dead") | missed).select("seq", "owner_id", "type", "id", "reason", "payload")
+
+
 def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """The replay as a stream: per-owner live items in state, facts and dead letters per batch."""
@@ -149,11 +155,11 @@ def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str |
             F.concat(F.lit("t-"), F.col("seq").cast("string")).alias("tx_id"), "seq", "owner_id", "kind",
             "entity", "name", "value_json")
         facts.write.mode("overwrite").parquet(_batch_path(f"{out}/transactions", batch_id))
-        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason", "payload") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
+        _dead_letters(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
-    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
-                        f"{out}/checkpoint")
+    with sorted_batches(spark):
+        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
+                            f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/transactions").select(
         "tx_id", "seq", "owner_id", "kind", "entity", "name", "value_json")
 
@@ -167,14 +173,43 @@ def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None
         batch.filter(F.col("out") == "bulk").select(
             F.col("seq").alias("source_seq"), "owner_id", "type", "id") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/expanded", batch_id))
-        batch.filter(F.col("out") == "dead").select("seq", "owner_id", "type", "id", "reason", "payload") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
+        _dead_letters(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
-    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
-                        f"{out}/checkpoint")
+    with sorted_batches(spark):
+        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
+                            f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/expanded").select("source_seq", "owner_id", "type", "id")
 
 
+def stream_rejected_targets(spark: SparkSession, folder: str, out: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Targeted actions that name no live item of their owner, reported as they stream in.
+
+    The replay finds them from each owner's items.  Why depends on all owners'
+    adds, which may arrive later; these are kept beside the report, which looks
+    them up when it is read.
+    """
+    out = out or store.run_folder(spark, "stream_rejected_targets")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.filter(F.col("out") == "miss").select("seq", "owner_id", "type", "id") \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/rejected", batch_id))
+        batch.filter((F.col("name") == "completed") & (F.col("value_json") == "false")).select(
+            F.col("entity").alias("id"), F.col("seq").alias("added_seq"), F.col("owner_id").alias("added_by")) \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/added", batch_id))
+
+    with sorted_batches(spark):
+        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
+                            f"{out}/checkpoint")
+    rejected, added = store.read_table(spark, f"{out}/rejected"), store.read_table(spark, f"{out}/added").drop("batch")
+    known = rejected.filter(F.col("id").isNotNull()).join(added, "id", "left")
+    reason = (F.when(F.col("added_seq").isNull() | (F.col("added_seq") > F.col("seq")), "never_added")
+              .when(F.col("added_by") != F.col("owner_id"), "other_owner").otherwise("not_live"))
+    columns = ["seq", "owner_id", "type", "id"]
+    return known.select(*columns, reason.alias("reason")).unionByName(
+        rejected.filter(F.col("id").isNull()).select(*columns, F.lit("null_id").alias("reason")))
+
+
 def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """The per-owner footer: after every batch, the new counts of its owners replace those in the table."""
@@ -186,7 +221,8 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
             "owner_id", F.struct("seq", "added", "live", "completed").alias("newest"))
         _merge_newest(counts, f"{out}/footer", schema, "owner_id")
 
-    run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    with sorted_batches(spark):
+        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     newest = read_versioned(spark, f"{out}/footer", schema).select("owner_id", "newest.*").filter(F.col("added") > 0)
     return newest.select("owner_id", "added", "live", (F.col("live") - F.col("completed")).alias("active"),
                          "completed", (F.col("added") - F.col("live")).alias("removed"))
@@ -206,7 +242,8 @@ def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None
         batch.filter(F.col("out") == "update").select("seq", "entity", "fields") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/full_updates", batch_id))
 
-    run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    with sorted_batches(spark):
+        run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/full_updates").select("seq", "entity", "fields")
 
 
@@ -219,7 +256,8 @@ def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None
         batch.filter(F.col("out") == "fact").select("seq", "pos", "sub", "kind", "entity", "name", "value_json") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/facts", batch_id))
 
-    run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
+    with sorted_batches(spark):
+        run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/facts").select("seq", "pos", "sub", "kind", "entity", "name", "value_json")
 
 

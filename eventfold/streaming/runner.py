@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +32,22 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return log_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", name, files_per_batch)
 
 
+@contextmanager
+def sorted_batches(spark: SparkSession) -> Iterator[None]:
+    """Lets queries start that sort within each micro-batch.
+
+    Spark refuses any sort in a stream, since a stream as a whole cannot be
+    sorted; it has no check that lets only these pass.
+    """
+    check = "spark.sql.streaming.unsupportedOperationCheck"
+    before = spark.conf.get(check)
+    spark.conf.set(check, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(check, before)
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
     """Start ``writer`` with its checkpoint, process all available input, then stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
