@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.operators.state import entities_from_cells, fact_cells
-from eventfold.sources.versioned import merge_by_key, read_versioned
+from eventfold.sources.versioned import ROWS_PER_PART, merge_by_key, read_versioned
 
 STATE = ("entity string, fields map<string,string>, last_seq long, "
          "cells array<struct<cell:string,last:struct<seq:long,pos:int,kind:string,value_json:string>>>")
-PARTS = 32
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -32,13 +31,13 @@ def _with_stored_cells(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return entities_from_cells(cells)
 
 
-def merge_facts(facts: DataFrame, table: str, parts: int = PARTS, upto: int | None = None) -> None:
+def merge_facts(facts: DataFrame, table: str, rows_per_part: int = ROWS_PER_PART, upto: int | None = None) -> None:
     """Merge facts (seq, pos, kind, entity, name, value_json) into the state table at ``table``.
 
     Only the parts of the table that hold a touched entity are rewritten.
     """
     cells = fact_cells(facts).persist()
     try:
-        merge_by_key(cells, table, STATE, "entity", _with_stored_cells, parts, upto)
+        merge_by_key(cells, table, STATE, "entity", _with_stored_cells, rows_per_part, upto)
     finally:
         cells.unpersist()

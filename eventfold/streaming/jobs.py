@@ -9,7 +9,7 @@ from eventfold.operators.decode import (classify_actions, classify_entity_record
                                         parse_fact)
 from eventfold.operators.gather import gather_entities
 from eventfold.operators.records import distinct_records
-from eventfold.operators.upsert import PARTS, current_table, merge_facts
+from eventfold.operators.upsert import current_table, merge_facts
 from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
 from eventfold.sources.versioned import append_new, merge_by_key, read_versioned
@@ -87,7 +87,7 @@ def _merge_newest(batch: DataFrame, table: str, schema: str, key: str) -> None:
 
     changes = newest(batch).persist()
     try:
-        merge_by_key(changes, table, schema, key, lambda stored, new: newest(stored.unionByName(new)), PARTS)
+        merge_by_key(changes, table, schema, key, lambda stored, new: newest(stored.unionByName(new)))
     finally:
         changes.unpersist()
 
