@@ -100,6 +100,24 @@ def classify_actions(raw: DataFrame) -> DataFrame:
     ))
 
 
+def repair_actions(rejected: DataFrame) -> DataFrame:
+    """Rejected actions with the ``payload`` that was probably meant.
+
+    The letters A to Z of the type become capitals, and properties that the type does
+    not allow go; text and id stay exactly as sent.  Payloads that cannot be
+    repaired this way become null.
+    """
+    v = F.col("_v")
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tag = F.translate(F.try_variant_get(v, "$.type", "string"), lower, upper)
+    kept = F.map_filter(F.try_variant_get(v, "$", "map<string,variant>"), lambda name, _: F.array_contains(F.col("_allowed"), name))
+    typed = F.map_concat(kept, F.create_map(F.lit("type"), F.col("_tag").cast("variant")))
+    return (rejected.withColumn("_v", parse_strict(F.col("payload")))
+            .withColumn("_tag", F.when(json_kind(field(v, "$.type")) == "string", tag))
+            .withColumn("_allowed", _allowed(ACTION_PROPERTIES, F.col("_tag")))
+            .withColumn("payload", F.when(F.col("_allowed").isNotNull(), F.to_json(typed))).drop("_v", "_tag", "_allowed"))
+
+
 def _with_attribute(kinds: dict[str, list[str]]) -> list[str]:
     return [k for k, props in kinds.items() if "attribute" in props]
 

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.decode import ATTRIBUTE_RETRACTION, ENTITY_RETRACTION, VALUE_ASSERTION
 from eventfold.operators.scan import blocked_scan, seq_block
+from eventfold.operators.spans import maps_at_touches
 
 FACT_COLUMNS = ["seq", "pos", "kind", "entity", "name", "value_json"]
-# Sorts after every real fact position of a transaction.
-AFTER_ALL = 2_147_483_647
 
 
 def _event(seq: Column, pos: Column, kind: Column, value_json: Column) -> Column:
@@ -102,49 +101,12 @@ def state_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             .select("entity", change.alias("change"), "before", "after"))
 
 
-def _cell_events(facts: DataFrame) -> DataFrame:
-    """Per (entity, name) event stream: the name's own facts plus every entity retraction.
-
-    Entity retractions are copied to each name the entity ever carries; that
-    copy count is bounded by the size of the entity's map.
-    """
-    names = (facts.filter(F.col("kind") != ENTITY_RETRACTION)
-             .select("entity", "name").distinct())
-    own = facts.filter(F.col("kind") != ENTITY_RETRACTION).select(*FACT_COLUMNS)
-    clears = (facts.filter(F.col("kind") == ENTITY_RETRACTION).drop("name")
-              .join(names, "entity").select(*FACT_COLUMNS))
-    return own.unionByName(clears), names
-
-
-def _scan_cells(events: DataFrame, points: DataFrame, width: int | None) -> DataFrame:
-    """For each point (entity, name, seq, pos, tie), the last event at or before it."""
-    ev = events.select("entity", "name", "seq", "pos", F.lit(1).alias("tie"),
-                       _event(F.col("seq"), F.col("pos"), F.col("kind"), F.col("value_json")).alias("ev"),
-                       F.lit(None).cast("string").alias("point"))
-    pts = points.select("entity", "name", "seq", "pos", "tie",
-                        F.lit(None).cast(ev.schema["ev"].dataType).alias("ev"), F.lit("p").alias("point"))
-    scanned = blocked_scan(ev.unionByName(pts), ["entity", "name"], ["seq", "pos", "tie"],
-                           seq_block("seq", width), {"last": ("max", F.col("ev"))}, width=width)
-    return scanned.filter(F.col("point").isNotNull()).drop("ev", "point")
-
-
 def full_updates(facts: DataFrame, width: int | None = None) -> DataFrame:
     """The entity's whole map after every transaction that touches it (null when empty).
 
     Output: seq, entity, fields.  One row per (seq, entity) among the facts.
     """
-    events, names = _cell_events(facts)
-    touches = facts.select("seq", "entity").distinct()
-    after = [F.lit(AFTER_ALL).alias("pos"), F.lit(2).alias("tie")]
-    # One point per touch and field, plus a name-less point per touch, so every
-    # touched (seq, entity) reaches the final grouping even with no fields.
-    points = (touches.join(names, "entity").select("entity", "name", "seq", *after)
-              .unionByName(touches.select("entity", F.lit(None).cast("string").alias("name"), "seq", *after)))
-    cells = _scan_cells(events, points, width)
-    live = F.when(F.col("name").isNotNull() & (F.col("last")["kind"] == VALUE_ASSERTION),
-                  F.struct(F.col("name"), F.col("last")["value_json"].alias("value")))
-    maps = cells.groupBy("seq", "entity").agg(F.collect_list(live).alias("entries"))
-    return maps.select("seq", "entity", _sorted_map(F.col("entries")).alias("fields"))
+    return maps_at_touches(facts, width).select("seq", "entity", _sorted_map(F.col("entries")).alias("fields"))
 
 
 def expand_retractions(facts: DataFrame, width: int | None = None) -> DataFrame:
@@ -152,20 +114,20 @@ def expand_retractions(facts: DataFrame, width: int | None = None) -> DataFrame:
 
     Output: seq, pos, sub, kind, entity, name, value_json; expansions are
     numbered by ``sub`` in ascending name order.  Other facts keep sub 0.
+    Each fact looks ahead to the entity's next retraction, which then takes the
+    fields whose last fact before it is an assertion.
     """
-    events, names = _cell_events(facts)
-    retractions = facts.filter(F.col("kind") == ENTITY_RETRACTION).select("seq", "pos", "entity")
-    points = (retractions.join(names, "entity")
-              .select("entity", "name", "seq", "pos", F.lit(0).alias("tie")))
-    cells = _scan_cells(events, points, width)
-    expanded = (cells.filter(F.col("last")["kind"] == VALUE_ASSERTION)
-                .select("seq", "pos", F.lit(ATTRIBUTE_RETRACTION).alias("kind"), "entity", "name",
-                        F.lit(None).cast("string").alias("value_json")))
+    retraction = F.when(F.col("kind") == ENTITY_RETRACTION, F.struct("seq", "pos"))
+    ahead = blocked_scan(facts.select(*FACT_COLUMNS), ["entity"], ["seq", "pos"], seq_block("seq", width),
+                         {"ends": ("min", retraction)}, forward=False, inclusive=False, width=width)
+    others = ahead.filter(F.col("kind") != ENTITY_RETRACTION)
+    lasts = others.filter(F.col("ends").isNotNull()).groupBy("entity", "ends", "name").agg(F.max(F.struct("seq", "pos", "kind")).alias("last"))
+    expanded = lasts.filter(F.col("last.kind") == VALUE_ASSERTION).select("ends.seq", "ends.pos", "entity", "name")
     numbered = expanded.withColumn(
         "sub", (F.row_number().over(Window.partitionBy("seq", "pos").orderBy("name")) - 1).cast("int"))
-    others = (facts.filter(F.col("kind") != ENTITY_RETRACTION)
-              .select("seq", "pos", F.lit(0).alias("sub"), "kind", "entity", "name", "value_json"))
-    return others.unionByName(numbered.select("seq", "pos", "sub", "kind", "entity", "name", "value_json"))
+    columns = ["seq", "pos", "sub", "kind", "entity", "name", "value_json"]
+    return others.withColumn("sub", F.lit(0)).select(*columns).unionByName(
+        numbered.withColumn("kind", F.lit(ATTRIBUTE_RETRACTION)).withColumn("value_json", F.lit(None).cast("string")).select(*columns))
 
 
 def revivals(updates: DataFrame, width: int | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventfold.functions.text import normalize_text
 from eventfold.functions.time import utc_day
 from eventfold.operators import replay as rp
-from eventfold.operators.decode import classify_actions
+from eventfold.operators.decode import classify_actions, repair_actions
+from eventfold.operators.derive import default_entity_id
 from eventfold.operators.records import distinct_records
 from eventfold.plans.common import valid_actions
 from eventfold.sources import store, tables
@@ -89,6 +90,52 @@ def todo_items_current(spark: SparkSession, folder: str, out: str | None = None)
     return replace_table(items, f"{out}/todo_items")
 
 
+def owner_state_as_of(spark: SparkSession, folder: str, as_of: int | None = None, owner_id: int | None = None) -> DataFrame:
+    """Live items right after log position ``as_of`` (default: mid-log), of one owner or of all."""
+    if as_of is None:
+        low, high = tables.action_log(spark, folder).agg(F.min("seq"), F.max("seq")).first()
+        as_of = ((low or 0) + (high or 0)) // 2
+    actions = valid_actions(spark, folder, REPLAY_COLUMNS).filter(F.col("seq") <= as_of)
+    if owner_id is not None:
+        actions = actions.filter(F.col("owner_id") == owner_id)
+    actions = store.cut_lineage(actions)
+    lifecycle = store.cut_lineage(rp.item_lifecycle(actions))
+    return rp.current_items(lifecycle, rp.target_outcomes(actions, lifecycle)).drop("last_seq")
+
+
+def item_text_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text that each item carried, from its add and its accepted edits, and since when."""
+    actions, lifecycle = replay_inputs(spark, folder, keep=True)
+    edits = rp.target_outcomes(actions, lifecycle).filter((F.col("type") == rp.EDIT) & F.col("accepted"))
+    adds = actions.filter(F.col("type") == rp.ADD).withColumn("id", default_entity_id())
+    columns = [F.col("id").alias("entity"), "owner_id", "seq", "text", F.col("logged_at").alias("set_at")]
+    return adds.select(*columns).unionByName(edits.select(*columns))
+
+
+def reprocess_dead_letters(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Live items when rejected actions are repaired where possible and replayed at their own positions.
+
+    Writes the repaired actions, and those still rejected with their reason, under ``out``.
+    """
+    out = out or store.run_folder(spark, "reprocess_dead_letters")
+    log = tables.action_log(spark, folder)
+    classified = store.cut_lineage(distinct_records(classify_actions(log).select(
+        *REPLAY_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))))
+    rejected = classified.filter(F.col("reason").isNotNull()).select("seq", "owner_id", "logged_at", "payload", F.col("reason").alias("first_reason"),
+                                                                     F.col("payload").alias("sent"))
+    again = classify_actions(repair_actions(rejected))
+    store.write_table(again.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS), f"{out}/repaired")
+    store.write_table(again.filter(F.col("reason").isNotNull()).select(
+        "seq", "owner_id", F.col("sent").alias("payload"), F.col("first_reason").alias("reason"), "logged_at"), f"{out}/dead_letters")
+    repaired = store.read_table(spark, f"{out}/repaired")
+    actions = store.cut_lineage(classified.filter(F.col("reason").isNull()).select(*REPLAY_COLUMNS).unionByName(repaired))
+    lifecycle = store.cut_lineage(rp.item_lifecycle(actions))
+    items = rp.current_items(lifecycle, rp.target_outcomes(actions, lifecycle)).drop("last_seq")
+    adds = repaired.filter(F.col("type") == rp.ADD).select(F.col("seq").alias("added_seq"), F.lit(True).alias("repaired"))
+    return items.join(adds, "added_seq", "left").select(
+        "entity", "owner_id", "text", "completed", "added_seq", F.coalesce("repaired", F.lit(False)).alias("repaired"))
+
+
 def owner_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner: items added, live, active, completed and removed at the end of the log."""
     _, lifecycle = replay_inputs(spark, folder)

@@ -33,10 +33,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str, source: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
     """The table at ``path``, or no rows if nobody has written it yet; other read errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(source).options(**(options or {})).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
