@@ -101,9 +101,13 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...], source_col: str =
 
 
 def repeated_texts(mixed: DataFrame, size_col: str = "size", text_col: str = "text") -> DataFrame:
-    """The mixed corpus itself: each document as often as it was taken, the last copy cut if it was taken in part."""
+    """The mixed corpus itself: each document as often as it was taken, the last copy cut if it was taken in part.
+
+    A partial copy is the exact beginning of its text, up to the end of the last word taken.
+    """
     size = F.greatest(F.col(size_col), F.lit(1))
     whole, rest = F.floor(F.col("taken") / size), F.col("taken") % size
-    start = F.array_join(F.slice(F.split(F.ltrim(F.col(text_col)), r"[\x20\x09-\x0D]+"), F.lit(1), rest.cast("int")), " ")
+    words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest.cast("string"), F.lit("}+"))
+    start = F.regexp_substr(F.col(text_col), words)
     copies = F.concat(F.array_repeat(F.col(text_col), whole.cast("int")), F.when(rest > 0, F.array(start)).otherwise(F.array().cast("array<string>")))
     return mixed.withColumn(text_col, F.explode(copies))

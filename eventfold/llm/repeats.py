@@ -7,7 +7,7 @@ anchors of all others.  Around the hits, whole windows are compared, and those
 that also stand in an earlier document are joined to maximal repeats and
 removed.
 
-Documents are handled in chunks of about a thousand.  A chunk sends each of its
+Documents are handled in chunks of about a thousand, fewer if they are long.  A chunk sends each of its
 distinct block hashes once, so a passage that very many documents share costs
 one entry per chunk, and only hashes travel: packed, to the shard that compares
 them, and back.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_DOCUMENTS = 1000
+CHUNK_BYTES = 8 << 20
 # Anchor hashes travel as 38 bits beside the shard's number, with two marks; a chance hit only costs a comparison.
 SUFFIX = np.uint64((1 << 38) - 1)
 ANCHOR, SHARED = np.uint64(1 << 38), np.uint64(1 << 39)
@@ -107,9 +108,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_documents: int = CHU
     texts have no words.
     """
     block = window // 2
-    shards = chunks = max(1, -(-docs.count() // chunk_documents))
+    count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
+    shards = chunks = max(1, -(-count // chunk_documents), -(-size // CHUNK_BYTES))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       F.pmod(F.xxhash64(id_col), F.lit(chunks)).cast("int").alias("chunk"))
+                       F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk"))
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         chunk = Chunk(table)

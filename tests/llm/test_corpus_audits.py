@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from eventfold.llm import divergence, merkle, piece_encoding
+from eventfold.llm import divergence, merkle, mixing, piece_encoding, repeats
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -146,3 +146,17 @@ def test_shares_are_exact_for_large_counts():
     uses, total = np.array([0, 7, 10**13, 4 * 10**13]), 5 * 10**13 + 3
     exact = [1 + 10**9 * (int(u) + 5) // (total + 5 * 1000) for u in uses]
     assert divergence.share(uses, total, 1000).tolist() == exact
+
+
+def test_partial_copies_are_exact_beginnings(spark):
+    text = "\n\tone  two\r\nthree x four " + "w " * 20_000
+    mixed = spark.createDataFrame([(1, text, 20_004, 3), (2, text, 20_004, 20_004 + 20_003), (3, None, 0, 0)], "doc_id long, text string, size long, taken long")
+    rows = sorted((r.doc_id, r.text) for r in mixing.repeated_texts(mixed).collect())
+    assert rows == sorted([(1, "\n\tone  two\r\nthree x"), (2, text), (2, text.rstrip()[:-2])])
+
+
+def test_rows_without_id_share_no_chunk(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, f"{passage} n{i}") for i in range(30)] + [(4, passage)], "doc_id long, text string")
+    rows = repeats.remove_repeats(docs, chunk_documents=5).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 60)] * 30 + [(4, 0)]
