@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in pieces
 NO_PIECE = float("-inf")
-CACHED_UNITS = 800_000
+CACHED_UNITS = 500_000
 CACHED_LENGTH = 64
 
 
