@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventfold.sources.store import cut_lineage
+
 # Order positions per block: bounds one window partition to about a million rows.
 DEFAULT_WIDTH = 1 << 20
 
@@ -79,3 +81,21 @@ def seq_block(seq: str = "seq", width: int | None = None) -> Column:
 def time_block(ts: str, seconds: int = 3600) -> Column:
     """Block number of a timestamp: whole periods of ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def numbered(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``position``, the place of each row among those of its ``key`` (never null) by ``order``, from 0.
+
+    Rows are dealt by ranges of key and order that a sample of them gives, so
+    each task gets its share however unevenly the positions are spread, and a
+    key may fill any number of tasks.  One small row per key and task then
+    gives the offsets.  The result keeps this order, each range in a task of
+    its own.
+    """
+    dealt = rows.repartitionByRange(key, order).sortWithinPartitions(key, order)
+    dealt = cut_lineage(dealt.withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
+    runs = dealt.groupBy(key, "_task").agg(F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select(key, "_task", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start")).alias("_shift"))
+    # As many rows as there are tasks and keys.
+    return dealt.join(F.broadcast(shifts), [key, "_task"]).withColumn("position", F.col("_at") + F.col("_shift")).drop("_task", "_at", "_shift")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators import assemble as asm
 from eventfold.operators.records import distinct_records
-from eventfold.operators.scan import blocked_scan, seq_block
+from eventfold.operators.scan import numbered
 from eventfold.operators.state import fold_state
 from eventfold.plans.common import valid_transactions
 from eventfold.sources import store, tables
@@ -54,25 +54,14 @@ def partition_by_owner(spark: SparkSession, folder: str, partitions: int = 8,
                        out: str | None = None) -> DataFrame:
     """Write valid transactions so each owner's records share one of ``partitions`` partitions.
 
-    Within a partition, records are in seq order; ``out_offset`` is the
-    position in that partition, a blocked running count, so a partition
-    holding a hot owner is still numbered -- and written -- by many tasks.
+    Within a partition, records are in seq order and ``out_offset`` counts
+    them.  Several tasks write the partition of a hot owner, as consecutive
+    files.
     """
     out = out or store.run_folder(spark, "partition_by_owner")
-    txs = valid_transactions(spark, folder, ["seq", "tx_key", "owner_id", "logged_at", "facts"])
+    txs = store.cut_lineage(valid_transactions(spark, folder, ["seq", "tx_key", "owner_id", "logged_at", "facts"]))
     placed = txs.withColumn("out_partition", F.pmod(F.xxhash64("owner_id"), F.lit(partitions)).cast("int"))
-    numbered = blocked_scan(placed, ["out_partition"], ["seq"], seq_block("seq"),
-                            {"out_offset": ("sum", F.lit(1))})
-    numbered = numbered.withColumn("out_offset", (F.col("out_offset") - 1).cast("long"))
-    # Range partitioning on (out_partition, seq) lets several tasks write one
-    # output partition as consecutive, seq-ordered files, so the partition of a
-    # hot owner is not written by a single task.  It samples its input first,
-    # so the numbered rows are kept for the write.
-    numbered = numbered.persist()
-    try:
-        (numbered.repartitionByRange("out_partition", "seq").sortWithinPartitions("out_partition", "seq")
-         .write.mode("overwrite").partitionBy("out_partition").parquet(f"{out}/transactions"))
-    finally:
-        numbered.unpersist()
+    offsets = numbered(placed, "out_partition", "seq").withColumnRenamed("position", "out_offset")
+    store.write_table(offsets, f"{out}/transactions", partition_by=["out_partition"])
     return store.read_table(spark, f"{out}/transactions").select(
         "seq", "tx_key", "owner_id", F.col("out_partition").cast("int"), "out_offset")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from models import canonical, fold, replay
 from eventfold.operators import replay as rp
 from eventfold.operators import state as st
-from eventfold.operators.scan import blocked_scan, seq_block
+from eventfold.operators.scan import blocked_scan, numbered, seq_block
 from eventfold.plans import action_sql, transaction_sql
 from oracle_compare import duckdb_rows
 
@@ -57,3 +57,12 @@ def test_full_updates_with_small_blocks(spark, data_dir, width):
     exp = sorted((r["seq"], r["pos"], r["sub"], r["kind"], r["entity"], r["name"], canonical(r["value_json"]))
                  for r in st.expand_retractions(facts, width=width).collect())
     assert exp == sorted(expanded)
+
+
+def test_rows_are_numbered_however_sparse_their_positions(spark):
+    rows = spark.range(3000).select((F.col("id") * F.col("id") * 10_007).alias("at"), (F.col("id") % 7 % 3).alias("key"))
+    found = numbered(rows.repartition(5), "key", "at").collect()
+    for key in range(3):
+        ordered = sorted((r.at, r.position) for r in found if r.key == key)
+        assert [position for _, position in ordered] == list(range(len(ordered)))
+    assert len(found) == 3000
