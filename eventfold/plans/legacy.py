@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.text import normalize_text
 from eventfold.operators.facts import explode_facts
-from eventfold.operators.state import FACT_COLUMNS, fold_state
+from eventfold.operators.state import FACT_COLUMNS
 from eventfold.operators.tables_to_facts import table_to_facts as import_rows
+from eventfold.operators.upsert import current_table, merge_facts
 from eventfold.plans.transactions import state_facts
 from eventfold.sources import store, tables
+from eventfold.sources.keyed_log import KeyedLog
 
 # How legacy columns become to-do attributes: column -> (namespace, name, declared class).
 LEGACY_ATTRIBUTES = {
@@ -57,19 +59,18 @@ def legacy_import_state(spark: SparkSession, folder: str, out: str | None = None
     """Entity state after appending the legacy import to the transaction log.
 
     Imported transactions go after every logged one, in legacy_id order: their
-    position is the log's last seq plus the legacy_id offset, computed from two
-    scalar aggregates, so no global sort is needed.
+    position is the log's last seq plus the legacy_id offset, so no global sort
+    is needed.  Under ``out``, they are appended to the imported transactions,
+    each once, and merged by entity into the state table.  Running the job again
+    for the same log and export changes nothing.
     """
     out = out or store.run_folder(spark, "legacy_import_state")
-    log_facts = state_facts(spark, folder)
-    last_seq = tables.tx_log(spark, folder).agg(F.max("seq")).scalar()
-    first_id = tables.legacy_todos(spark, folder).agg(F.min("legacy_id")).scalar()
-    imported = legacy_transactions(spark, folder).withColumn(
-        "seq", F.coalesce(last_seq, F.lit(0)) + 1 + (F.col("legacy_id") - first_id))
-    store.write_table(imported, f"{out}/appended_transactions")
-    legacy_facts = explode_facts(store.read_table(spark, f"{out}/appended_transactions"),
-                                 keep=["seq"]).select(*FACT_COLUMNS)
-    state = fold_state(log_facts.unionByName(legacy_facts))
-    source = F.when(F.col("last_seq") > F.coalesce(last_seq, F.lit(0)), "legacy").otherwise("log")
-    store.write_table(state.select("entity", "fields", source.alias("source")), f"{out}/state")
-    return store.read_table(spark, f"{out}/state")
+    last_seq = tables.tx_log(spark, folder).agg(F.max("seq")).first()[0] or 0
+    first_id = tables.legacy_todos(spark, folder).agg(F.min("legacy_id")).first()[0] or 0
+    imported = legacy_transactions(spark, folder).withColumn("seq", F.col("legacy_id") + F.lit(last_seq + 1 - first_id))
+    log = KeyedLog(f"{out}/imported_transactions")
+    log.append_missing(imported, "tx_id")
+    merge_facts(state_facts(spark, folder, keep_copies=True), f"{out}/state")
+    merge_facts(explode_facts(log.read(spark, imported.schema), keep=["seq"]).select(*FACT_COLUMNS), f"{out}/state")
+    source = F.when(F.col("last_seq") > last_seq, "legacy").otherwise("log")
+    return current_table(spark, f"{out}/state").select("entity", "fields", source.alias("source"))

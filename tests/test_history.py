@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from models import canonical, fold, replay
 from test_models import _facts, _valid_actions
 from eventfold.operators.state import fold_state
-from eventfold.plans import actions, changelog, history, replay as replay_jobs, strict, transactions
+from eventfold.plans import actions, changelog, entities, history, inventory, replay as replay_jobs, strict, transactions
 from eventfold.plans.common import log_facts
 from eventfold.sources import tables
 from eventfold.sources.keyed_log import KeyedLog
@@ -130,3 +130,19 @@ def test_strict_reading_halts_at_the_first_invalid_record(spark, folder):
         assert row.records_read == sum(p == partition and (not first or s < first.seq) for s, p in log.items())
     with pytest.raises(Exception, match="tx_log: "):
         strict.read_strictly(spark, folder, "tx_log").collect()
+
+
+def test_all_items_hold_each_source_as_its_own_job_gives_it(spark, folder):
+    rows = inventory.all_items_current(spark, folder).collect()
+    by_source = {}
+    for r in rows:
+        by_source.setdefault(r.source, {})[r.entity] = (r.text, r.completed)
+    assert len(rows) == sum(map(len, by_source.values()))
+    current = {r.entity: (r.text, r.completed) for r in replay_jobs.todo_items_current(spark, folder).collect()}
+    assert by_source["action_log"] == current
+    typed = {r.entity: (r.text, r.completed) for r in entities.project_entities(spark, folder).collect()}
+    maps = {r.entity: r.fields for r in transactions.current_state(spark, folder).collect()}
+    assert by_source["tx_log"] == {e: typed[e] for e, fields in maps.items() if "title" not in fields}
+    assert by_source["entity_log"].keys() == {r.entity for r in changelog.latest_by_key(spark, folder).collect()}
+    assert len(by_source["legacy_todos"]) == tables.legacy_todos(spark, folder).count()
+    assert by_source["list_log"] and by_source["fact_log"]
