@@ -94,8 +94,11 @@ def item_lifecycle(actions: DataFrame, width: int | None = None) -> DataFrame:
 
     at_done = nexts.select("owner_id", F.col("seq").alias("_at"), F.col("next_all").alias("_unused"),
                            F.col("next_clear").alias("cc"))
-    joined = (staged.withColumn("_at", F.col("done.seq"))
-              .join(at_done, ["owner_id", "_at"], "left").drop("_at", "_unused"))
+    # Items never completed look nothing up; numbers of their own keep them from meeting in one task.
+    own_number = -1 - F.shiftrightunsigned(F.xxhash64("entity"), 1)
+    joined = (staged.withColumn("_at", F.coalesce("done.seq", own_number))
+              .join(at_done, ["owner_id", "_at"], "left").drop("_at", "_unused")
+              .withColumn("cc", F.when(F.col("done").isNotNull(), F.col("cc"))))
     dead = _first(F.col("d1"), F.col("cc"))
     return joined.select(
         "entity", "owner_id", "text", "born", "done", "done_by", dead.alias("dead"),
@@ -122,9 +125,11 @@ def target_outcomes(actions: DataFrame, lifecycle: DataFrame) -> DataFrame:
     id; a hot id is split by adaptive skew-join handling.
     """
     targeted = actions.filter(F.col("type").isin(*TARGETED))
-    items = lifecycle.select(F.col("entity").alias("id"), F.col("owner_id").alias("item_owner"),
+    items = lifecycle.select(F.col("entity").alias("_item"), F.col("owner_id").alias("item_owner"),
                              F.col("born.seq").alias("born_seq"), F.col("dead.seq").alias("dead_seq"))
-    joined = targeted.join(items, "id", "left")
+    # Actions without an id name no item; texts of their own, which no item has, spread them over all tasks.
+    item = F.coalesce("id", F.concat(F.lit("no item "), F.col("seq")))
+    joined = targeted.withColumn("_item", item).join(items, "_item", "left")
     exists = F.col("born_seq").isNotNull() & (F.col("born_seq") < F.col("seq"))
     own = exists & (F.col("item_owner") == F.col("owner_id"))
     live = own & (F.col("dead_seq").isNull() | (F.col("seq") <= F.col("dead_seq")))
