@@ -50,6 +50,8 @@ CASES = {
         (1, "e-1", "completed", "false"), (1, "e-1", "text", '"x"'), (2, "e-2", "completed", "false"),
         (2, "e-2", "text", '"y"'), (3, "e-1", "completed", "true"), (4, "e-1", None, None), (6, "e-2", "completed", "true")]),
     "stream_expand_bulk_actions": (["source_seq", "type", "id"], [(4, "DELETE_TODO", "e-1"), (6, "COMPLETE_TODO", "e-2")]),
+    "stream_expand_retractions": (["seq", "pos", "sub", "kind", "name"], [
+        (1, 0, 0, "value-assertion", "text"), (2, 0, 0, "attribute-retraction", "text")]),
 }
 
 
