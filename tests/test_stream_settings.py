@@ -52,6 +52,7 @@ CASES = {
     "stream_expand_bulk_actions": (["source_seq", "type", "id"], [(4, "DELETE_TODO", "e-1"), (6, "COMPLETE_TODO", "e-2")]),
     "stream_expand_retractions": (["seq", "pos", "sub", "kind", "name"], [
         (1, 0, 0, "value-assertion", "text"), (2, 0, 0, "attribute-retraction", "text")]),
+    "stream_full_updates": (["seq", "entity", "fields"], [(1, "a", {"text": '"x"'}), (2, "a", None)]),
 }
 
 
