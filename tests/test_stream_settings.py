@@ -54,6 +54,7 @@ CASES = {
         (1, 0, 0, "value-assertion", "text"), (2, 0, 0, "attribute-retraction", "text")]),
     "stream_full_updates": (["seq", "entity", "fields"], [(1, "a", {"text": '"x"'}), (2, "a", None)]),
     "stream_owner_item_counts": (["owner_id", "added", "live", "active", "completed", "removed"], [(1, 2, 1, 0, 1, 1)]),
+    "stream_rejected_targets": (["seq", "owner_id", "type", "id", "reason"], [(5, 1, "EDIT_TODO", "e-1", "not_live")]),
 }
 
 
