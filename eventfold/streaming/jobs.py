@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventfold.operators.decode import (classify_actions, classify_entity_records, classify_transactions,
-                                        parse_fact)
+from eventfold.operators.assemble import group_status, released
+from eventfold.operators.decode import classify_actions, classify_entity_records, classify_transactions
 from eventfold.operators.gather import gather_entities
 from eventfold.operators.records import distinct_records
 from eventfold.operators.upsert import current_table, merge_facts
 from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
+from eventfold.sources.tables import SCHEMAS
 from eventfold.sources.versioned import append_new, merge_by_key, read_versioned
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, sorted_batches, table_stream
-from eventfold.streaming.stateful import assemble_groups, fold_entities, replay_owners
+from eventfold.streaming.stateful import fold_entities, replay_owners
+
+# How long an incomplete group of facts waits for the rest, in event time.
+EXPIRY = "INTERVAL 1 HOUR"
+SAME_INSTANT = "INTERVAL 1 SECOND"
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -265,20 +271,49 @@ def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | No
                         files_per_batch: int | None = None) -> DataFrame:
     """Loose facts assembled into transactions as they stream in; stale groups go to a pending table.
 
-    Facts are checked in the JVM before the keyed step, which only counts
-    positions and texts per transaction key.
+    Each batch is grouped together with the facts that earlier ones left open.
+    A group is released as soon as it is complete; once the stream's event time
+    passes its first fact plus one hour it goes to the pending table instead.
+    Keys of released groups are kept for as long, so that copies don't release
+    a group again.
     """
     out = out or store.run_folder(spark, "stream_assemble_transactions")
-    records = table_stream(spark, folder, "fact_log", files_per_batch)
-    records = records.withColumn("valid", parse_fact(F.col("fact")).isNotNull())
+    columns = SCHEMAS["fact_log"].names
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "released").select("tx_key", "owner_id", "fact_count", "facts", "released_seq") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/released", batch_id))
-        batch.filter(F.col("out") == "pending").drop("out", "released_seq") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/pending", batch_id))
-
-    run_until_caught_up(assemble_groups(records).writeStream.foreachBatch(batch_writer(write)),
+        spark = batch.sparkSession
+
+        def kept(name: str, schema: StructType | str) -> DataFrame:
+            return store.read_if_written(spark, _batch_path(f"{out}/{name}", batch_id - 1), schema)
+
+        before = kept("clock", "event_time timestamp").agg(F.max("event_time")).first()[0]
+        newest = batch.agg(F.max("logged_at")).first()[0]
+        clock = max((at for at in (before, newest) if at), default=None)
+        # Facts logged in the same instant may arrive in several batches; older ones are copies or too late.
+        in_time = batch if before is None else batch.filter(F.col("logged_at") > F.lit(before) - F.expr(SAME_INSTANT))
+        done = kept("done", "tx_key string, last_at timestamp")
+        new = in_time.select(*columns).join(done, "tx_key", "left_anti")
+        facts = distinct_records(new.unionByName(kept("open", SCHEMAS["fact_log"]))).persist()
+        status = group_status(facts).persist()
+        try:
+            released(status).write.mode("overwrite").parquet(_batch_path(f"{out}/released", batch_id))
+            waiting = status.filter(F.col("reason").isNotNull())
+            stale = F.col("first_at") < F.lit(clock) - F.expr(EXPIRY)
+            facts.join(waiting.filter(~stale), "tx_key", "left_semi").write.mode("overwrite").parquet(_batch_path(f"{out}/open", batch_id))
+            texts = F.array_sort(F.collect_list(F.struct("pos", "fact")))
+            expired = facts.groupBy("tx_key").agg(F.transform(texts, lambda f: f["fact"]).alias("facts"))
+            waiting.filter(stale).drop("facts").join(expired, "tx_key").select(
+                "tx_key", "owner_id", "fact_count", "facts", "reason", "first_at", "last_at") \
+                .write.mode("overwrite").parquet(_batch_path(f"{out}/pending", batch_id))
+            done.unionByName(status.filter(F.col("reason").isNull()).select("tx_key", "last_at")) \
+                .filter(F.col("last_at") >= F.lit(clock) - F.expr(EXPIRY)).write.mode("overwrite").parquet(_batch_path(f"{out}/done", batch_id))
+            spark.createDataFrame([(clock,)], "event_time timestamp").coalesce(1) \
+                .write.mode("overwrite").parquet(_batch_path(f"{out}/clock", batch_id))
+        finally:
+            status.unpersist()
+            facts.unpersist()
+
+    run_until_caught_up(table_stream(spark, folder, "fact_log", files_per_batch).writeStream.foreachBatch(write),
                         f"{out}/checkpoint")
     return store.read_table(spark, f"{out}/released").select(
         "tx_key", "owner_id", "fact_count", "facts", "released_seq")

@@ -1,6 +1,6 @@
-"""Keyed state for the streaming replay (per owner), the fold (per entity) and transaction assembly.
+"""Keyed state for the streaming replay (per owner) and the fold (per entity).
 
-The replay and the fold keep one state entry per item or field and read each
+Both keep one state entry per item or field and read each
 micro-batch in seq order, a bounded number of records at a time.  So a batch
 changes only the entries that it touches, and neither a long history nor a busy
 key needs memory.  A key's records arrive in seq order, so each key remembers
@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 ROWS_AT_ONCE = 10_000
 
@@ -227,101 +226,3 @@ class EntityFold(OrderedProcessor):
 def fold_entities(facts: DataFrame) -> DataFrame:
     """Stateful fold of facts (seq, pos, kind, entity, name, value_json) per entity."""
     return EntityFold.over(facts, "entity", "seq", "pos")
-
-
-# Released transactions and expired groups, as emitted by the assembler.
-ASSEMBLY_OUT = ("out string, tx_key string, owner_id long, fact_count int, facts array<string>, "
-                "released_seq long, reason string, first_at timestamp, last_at timestamp")
-ASSEMBLY_STATE = ("seqs array<long>, pos array<int>, counts array<int>, texts array<string>, "
-                  "valid array<boolean>, owner_id long, first_at timestamp, last_at timestamp, released boolean")
-ASSEMBLY_COLUMNS = [f.split()[0] for f in ASSEMBLY_OUT.split(", ")]
-EXPIRY_MS = 3_600_000
-# Event time that the watermark stays behind, so that facts logged in the same instant may arrive in several batches.
-TIE_MS = 1_000
-
-
-def completeness(pos, counts, texts, valid):
-    """(fact_count, reason) of a group of loose facts; reason is None when it is complete."""
-    declared = {c for c in counts if c is not None}
-    if len(declared) != 1:
-        return None, "conflicting_count"
-    n = declared.pop()
-    if not all(valid):
-        return n, "bad_fact"
-    by_pos = {}
-    for p, t in zip(pos, texts):
-        by_pos.setdefault(p, set()).add(t)
-    if any(len(ts) > 1 for ts in by_pos.values()):
-        return n, "conflicting_fact"
-    if any(p < 0 or p >= n for p in by_pos):
-        return n, "out_of_range"
-    if len(by_pos) < n:
-        return n, "missing"
-    return n, None
-
-
-def _assemble_group(key, batches, state):
-    tx_key = key[0]
-
-    def wake(after):
-        """Have the group timed out once the stream's event time passes ``after`` plus the expiry time."""
-        at = int(pd.Timestamp(after).timestamp() * 1000) + EXPIRY_MS - TIE_MS
-        state.setTimeoutTimestamp(max(at, state.getCurrentWatermarkMs() + 1))
-
-    if state.hasTimedOut:
-        seqs, pos, counts, texts, valid, owner, first_at, last_at, released = state.get
-        state.remove()
-        if released:
-            return
-        n, reason = completeness(pos, counts, texts, valid)
-        yield pd.DataFrame([dict(out="pending", tx_key=tx_key, owner_id=owner, fact_count=n,
-                                 facts=[t for _, t in sorted(zip(pos, texts))], released_seq=None,
-                                 reason=reason or "expired", first_at=first_at, last_at=last_at)],
-                           columns=ASSEMBLY_COLUMNS)
-        return
-    if state.exists:
-        seqs, pos, counts, texts, valid, owner, first_at, last_at, released = (
-            list(x) if isinstance(x, (list, tuple)) else x for x in state.get)
-        if released:  # a redelivered copy
-            wake(last_at)
-            return
-    else:
-        seqs, pos, counts, texts, valid, owner, first_at, last_at = [], [], [], [], [], None, None, None
-    seen = set(seqs)
-    for batch in batches:
-        for r in batch.itertuples(index=False):
-            if int(r.seq) in seen:
-                continue
-            seen.add(int(r.seq))
-            seqs.append(int(r.seq))
-            pos.append(int(r.pos))
-            counts.append(None if pd.isna(r.fact_count) else int(r.fact_count))
-            texts.append(r.fact)
-            valid.append(bool(r.valid))
-            owner = int(r.owner_id) if owner is None else min(owner, int(r.owner_id))
-            first_at = r.logged_at if first_at is None else min(first_at, r.logged_at)
-            last_at = r.logged_at if last_at is None else max(last_at, r.logged_at)
-    n, reason = completeness(pos, counts, texts, valid)
-    if reason is None:
-        # Copies of these facts are too late for the stream by the time that this marker expires.
-        state.update(([], [], [], [], [], owner, first_at, last_at, True))
-        wake(last_at)
-        yield pd.DataFrame([dict(out="released", tx_key=tx_key, owner_id=owner, fact_count=n,
-                                 facts=[t for _, t in sorted(zip(pos, texts))], released_seq=max(seqs),
-                                 reason=None, first_at=first_at, last_at=last_at)], columns=ASSEMBLY_COLUMNS)
-        return
-    state.update((seqs, pos, counts, texts, valid, owner, first_at, last_at, False))
-    wake(first_at)
-    yield pd.DataFrame([], columns=ASSEMBLY_COLUMNS)
-
-
-def assemble_groups(records: DataFrame) -> DataFrame:
-    """Loose facts (seq, tx_key, owner_id, fact_count, pos, fact, valid, logged_at) assembled per tx_key.
-
-    A group is released as soon as it is complete; once the stream's event
-    time passes its first fact plus one hour it is emitted as pending instead.
-    A released group leaves a small marker, so that copies don't release it again.
-    """
-    return (records.withWatermark("logged_at", f"{TIE_MS} milliseconds").groupBy("tx_key")
-            .applyInPandasWithState(_assemble_group, ASSEMBLY_OUT, ASSEMBLY_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))

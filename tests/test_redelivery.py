@@ -4,6 +4,7 @@ import datetime
 import tempfile
 
 import pyarrow as pa
+from pyspark.sql import GroupedData
 from test_streaming_restart import _write
 
 from eventfold.operators.upsert import current_table, merge_facts
@@ -92,3 +93,14 @@ def test_replaced_table_stays_readable(spark):
     old = replace_table(spark.range(3), table)
     new = replace_table(spark.range(5), table)
     assert (old.count(), new.count(), last_commit(spark, table).version) == (3, 5, 2)
+
+
+def test_stale_groups_keep_all_their_facts_without_python_per_group(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    folder, out = _folders()
+    other = _loose_fact(2, "a", 1, count=2) | {"fact": "{"}
+    _write(folder, "fact_log", [_fact_chunk(_loose_fact(1, "a", 0, count=2)), _fact_chunk(other, _loose_fact(3, "b", 90))], 0)
+    released = jobs.stream_assemble_transactions(spark, folder, out=out, files_per_batch=1).collect()
+    assert [(r.tx_key, r.released_seq) for r in released] == [("b", 3)]
+    pending = spark.read.parquet(f"{out}/pending").collect()
+    assert [(r.tx_key, r.reason, sorted(r.facts)) for r in pending] == [("a", "bad_fact", sorted([other["fact"], _loose_fact(1, "a", 0)["fact"]]))]
