@@ -11,14 +11,20 @@ is skipped.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor
 
 ROWS_AT_ONCE = 10_000
 
+# Spark starts keyed state in a Python process beside its driver that does not get the files sent to the workers, so
+# the processors travel with their code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def in_order(records: DataFrame, key: str, *order: str) -> DataFrame:
     """Each micro-batch dealt by ``key`` and sorted by it and ``order``.

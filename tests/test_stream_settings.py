@@ -1,13 +1,17 @@
 """Keyed streams in a session that nobody prepared for them."""
 
 import json
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from test_redelivery import AT, START, _action, _folders
 from test_streaming_restart import _write
 
 from eventfold.streaming import jobs
+from eventfold.streaming.stateful import EntityFold, OwnerReplay
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -65,3 +69,10 @@ def test_keyed_stream_needs_no_settings(plain, job, files_per_batch):
     rows = getattr(jobs, job)(plain, _logs(), files_per_batch=files_per_batch).select(*columns).collect()
     assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
     assert "HDFSBacked" in plain.conf.get(PROVIDER)
+
+
+@pytest.mark.parametrize("processor", [OwnerReplay, EntityFold])
+def test_processors_load_where_the_package_is_missing(processor):
+    load = "import pickle, sys; sys.modules['eventfold'] = None; print(pickle.load(sys.stdin.buffer).__name__)"
+    found = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(processor), capture_output=True, check=True)
+    assert found.stdout.decode().strip() == processor.__name__
