@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventfold.operators.assemble import group_status, released
 from eventfold.operators.decode import classify_actions, classify_entity_records, classify_transactions
+from eventfold.operators.derive import default_entity_id
+from eventfold.operators.facts import explode_facts
 from eventfold.operators.gather import gather_entities
 from eventfold.operators.records import distinct_records
+from eventfold.operators.replay import (ADD, CLEAR_COMPLETED, COMPLETE_ALL, DELETE, bulk_expansions, replayed_facts,
+                                        target_outcomes)
+from eventfold.operators.state import FACT_COLUMNS, expand_retractions, full_updates
 from eventfold.operators.upsert import current_table, merge_facts
 from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
 from eventfold.sources.tables import SCHEMAS
-from eventfold.sources.versioned import append_new, merge_by_key, read_versioned
+from eventfold.sources.versioned import append_new, merge_newest, read_versioned
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, sorted_batches, table_stream
 from eventfold.streaming.stateful import fold_entities, replay_owners
+from eventfold.streaming.stored import BEFORE, FOOTER, ReplayedBatch, fact_batch, replay_batch, store_facts, store_replay
 
 # How long an incomplete group of facts waits for the rest, in event time.
 EXPIRY = "INTERVAL 1 HOUR"
 SAME_INSTANT = "INTERVAL 1 SECOND"
+DEAD_LETTERS = ["seq", "owner_id", "type", "id", "reason", "payload"]
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -86,18 +95,6 @@ def stream_current_state(spark: SparkSession, folder: str, out: str | None = Non
     return current_table(spark, f"{out}/state")
 
 
-def _merge_newest(batch: DataFrame, table: str, schema: str, key: str) -> None:
-    """Keep the row with the largest seq per key; ``schema`` names ``key`` and ``newest``, a struct led by seq."""
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.max("newest").alias("newest"))
-
-    changes = newest(batch).persist()
-    try:
-        merge_by_key(changes, table, schema, key, lambda stored, new: newest(stored.unionByName(new)))
-    finally:
-        changes.unpersist()
-
-
 def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Newest full update per key from the changelog stream, merged into the item table after each batch.
@@ -111,7 +108,7 @@ def stream_latest_by_key(spark: SparkSession, folder: str, out: str | None = Non
     schema = "entity string, newest struct<seq:long,fields:string>"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_newest(batch, f"{out}/items", schema, "entity")
+        merge_newest(batch, f"{out}/items", schema, "entity")
 
     run_until_caught_up(versions.writeStream.foreachBatch(write), f"{out}/checkpoint")
     return (read_versioned(spark, f"{out}/items", schema).select("entity", "newest.seq", "newest.fields")
@@ -145,45 +142,71 @@ def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = No
                                         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
 
 
-def _dead_letters(replayed: DataFrame) -> DataFrame:
+def _as_table(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The micro-batch read back from a table: Spark plans a stream's own rows without adapting to their size and skew."""
+    path = _batch_path(f"{out}/input", batch_id)
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
+def _replay(spark: SparkSession, folder: str, out: str, files_per_batch: int | None,
+            write: Callable[[ReplayedBatch, int], None] | None = None) -> None:
+    """Replay the action stream on the items and counts stored under ``out``; ``write`` fills the sinks of a batch."""
+    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch)).select(
+        "seq", "owner_id", "type", "text", "id", "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        replayed = replay_batch(_as_table(spark, distinct_records(batch), out, batch_id), out, batch_id)
+        if write:
+            write(replayed, batch_id)
+        store_replay(replayed, out, batch_id)
+
+    run_until_caught_up(actions.writeStream.foreachBatch(replay), f"{out}/checkpoint")
+
+
+def _dead_letters(records: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Invalid actions, and those without effect; a delete of any id at all is a fact."""
-    missed = (F.col("out") == "miss") & ((F.col("type") != "DELETE_TODO") | F.col("id").isNull())
-    return replayed.filter((F.col("out") == "dead") | missed).select("seq", "owner_id", "type", "id", "reason", "payload")
+    missed = outcomes.filter(~F.col("accepted") & ((F.col("type") != DELETE) | F.col("id").isNull()))
+    reason = F.when(F.col("id").isNull(), "null_id").otherwise("no_live_item")
+    return records.filter(F.col("reason").isNotNull()).select(*DEAD_LETTERS).unionByName(
+        missed.withColumn("reason", reason).withColumn("payload", F.lit(None).cast("string")).select(*DEAD_LETTERS))
 
 
 def stream_actions_to_transactions(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """The replay as a stream: per-owner live items in state, facts and dead letters per batch."""
+    """The replay as a stream: live items kept between batches, facts and dead letters per batch."""
     out = out or store.run_folder(spark, "stream_actions_to_transactions")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        facts = batch.filter(F.col("out") == "fact").select(
-            F.concat(F.lit("t-"), F.col("seq").cast("string")).alias("tx_id"), "seq", "owner_id", "kind",
-            "entity", "name", "value_json")
-        facts.write.mode("overwrite").parquet(_batch_path(f"{out}/transactions", batch_id))
-        _dead_letters(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
+    def write(batch: ReplayedBatch, batch_id: int) -> None:
+        outcomes = target_outcomes(batch.actions, batch.items).persist()
+        try:
+            replayed_facts(batch.actions, batch.lifecycle, outcomes).write.mode("overwrite").parquet(
+                _batch_path(f"{out}/transactions", batch_id))
+            _dead_letters(batch.records, outcomes).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
+        finally:
+            outcomes.unpersist()
 
-    with sorted_batches(spark):
-        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
-                            f"{out}/checkpoint")
+    _replay(spark, folder, out, files_per_batch, write)
     return store.read_table(spark, f"{out}/transactions").select(
         "tx_id", "seq", "owner_id", "kind", "entity", "name", "value_json")
 
 
 def stream_expand_bulk_actions(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Complete-all and clear-completed expanded continuously from per-owner state."""
+    """Complete-all and clear-completed expanded continuously from each owner's live items.
+
+    Records older than the last one applied to their owner go to the dead letters.
+    """
     out = out or store.run_folder(spark, "stream_expand_bulk_actions")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "bulk").select(
-            F.col("seq").alias("source_seq"), "owner_id", "type", "id") \
+    def write(batch: ReplayedBatch, batch_id: int) -> None:
+        bulk_expansions(batch.lifecycle, COMPLETE_ALL).unionByName(bulk_expansions(batch.lifecycle, CLEAR_COMPLETED)) \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/expanded", batch_id))
-        _dead_letters(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
+        late = batch.late.withColumn("reason", F.lit("older_than_applied")).select(*DEAD_LETTERS)
+        _dead_letters(batch.records, target_outcomes(batch.actions, batch.items)).unionByName(late) \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
 
-    with sorted_batches(spark):
-        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
-                            f"{out}/checkpoint")
+    _replay(spark, folder, out, files_per_batch, write)
     return store.read_table(spark, f"{out}/expanded").select("source_seq", "owner_id", "type", "id")
 
 
@@ -225,7 +248,7 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.filter(F.col("out") == "counts").select(
             "owner_id", F.struct("seq", "added", "live", "completed").alias("newest"))
-        _merge_newest(counts, f"{out}/footer", schema, "owner_id")
+        merge_newest(counts, f"{out}/footer", schema, "owner_id")
 
     with sorted_batches(spark):
         run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
