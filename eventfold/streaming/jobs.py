@@ -262,6 +262,22 @@ def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None
     return fold_entities(log_facts(table_stream(spark, folder, "tx_log", files_per_batch)))
 
 
+def _fold(spark: SparkSession, folder: str, out: str, files_per_batch: int | None, table: str,
+          rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append to ``table`` what ``rewrite`` makes of each batch's facts on top of the entities stored under ``out``."""
+    transactions = classify_transactions(table_stream(spark, folder, "tx_log", files_per_batch)).select("seq", "facts", "reason")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        facts = explode_facts(only_valid(distinct_records(batch)), keep=["seq"]).select(*FACT_COLUMNS)
+        found = fact_batch(_as_table(spark, facts, out, batch_id), out, batch_id)
+        rewrite(found.before.unionByName(found.new)).filter(F.col("seq") > BEFORE) \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/{table}", batch_id))
+        store_facts(found, out, batch_id)
+
+    run_until_caught_up(transactions.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return store.read_table(spark, f"{out}/{table}").drop("batch")
+
+
 def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Each entity's whole map after every transaction touching it, appended per batch."""
@@ -278,16 +294,9 @@ def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None
 
 def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """The transaction stream with entity retractions rewritten from each entity's live fields in state."""
+    """The transaction stream with entity retractions rewritten from each entity's live fields before them."""
     out = out or store.run_folder(spark, "stream_expand_retractions")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "fact").select("seq", "pos", "sub", "kind", "entity", "name", "value_json") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/facts", batch_id))
-
-    with sorted_batches(spark):
-        run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    return store.read_table(spark, f"{out}/facts").select("seq", "pos", "sub", "kind", "entity", "name", "value_json")
+    return _fold(spark, folder, out, files_per_batch, "facts", expand_retractions)
 
 
 def stream_assemble_transactions(spark: SparkSession, folder: str, out: str | None = None,
