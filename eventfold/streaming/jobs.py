@@ -23,7 +23,7 @@ from eventfold.sources import store
 from eventfold.sources.tables import SCHEMAS
 from eventfold.sources.versioned import append_new, merge_newest, read_versioned
 from eventfold.streaming.runner import batch_writer, run_until_caught_up, sorted_batches, table_stream
-from eventfold.streaming.stateful import fold_entities, replay_owners
+from eventfold.streaming.stateful import replay_owners
 from eventfold.streaming.stored import BEFORE, FOOTER, ReplayedBatch, fact_batch, replay_batch, store_facts, store_replay
 
 # How long an incomplete group of facts waits for the rest, in event time.
@@ -257,11 +257,6 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
                          "completed", (F.col("added") - F.col("live")).alias("removed"))
 
 
-def _folded(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    # No global de-duplication: each entity's state skips seqs it has applied.
-    return fold_entities(log_facts(table_stream(spark, folder, "tx_log", files_per_batch)))
-
-
 def _fold(spark: SparkSession, folder: str, out: str, files_per_batch: int | None, table: str,
           rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append to ``table`` what ``rewrite`` makes of each batch's facts on top of the entities stored under ``out``."""
@@ -282,14 +277,7 @@ def stream_full_updates(spark: SparkSession, folder: str, out: str | None = None
                         files_per_batch: int | None = None) -> DataFrame:
     """Each entity's whole map after every transaction touching it, appended per batch."""
     out = out or store.run_folder(spark, "stream_full_updates")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "update").select("seq", "entity", "fields") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/full_updates", batch_id))
-
-    with sorted_batches(spark):
-        run_until_caught_up(_folded(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    return store.read_table(spark, f"{out}/full_updates").select("seq", "entity", "fields")
+    return _fold(spark, folder, out, files_per_batch, "full_updates", full_updates)
 
 
 def stream_expand_retractions(spark: SparkSession, folder: str, out: str | None = None,
