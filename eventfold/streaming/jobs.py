@@ -243,16 +243,8 @@ def stream_owner_item_counts(spark: SparkSession, folder: str, out: str | None =
                         files_per_batch: int | None = None) -> DataFrame:
     """The per-owner footer: after every batch, the new counts of its owners replace those in the table."""
     out = out or store.run_folder(spark, "stream_owner_item_counts")
-    schema = "owner_id long, newest struct<seq:long,added:long,live:long,completed:long>"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.filter(F.col("out") == "counts").select(
-            "owner_id", F.struct("seq", "added", "live", "completed").alias("newest"))
-        merge_newest(counts, f"{out}/footer", schema, "owner_id")
-
-    with sorted_batches(spark):
-        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(write), f"{out}/checkpoint")
-    newest = read_versioned(spark, f"{out}/footer", schema).select("owner_id", "newest.*").filter(F.col("added") > 0)
+    _replay(spark, folder, out, files_per_batch)
+    newest = read_versioned(spark, f"{out}/footer", FOOTER).select("owner_id", "newest.*").filter(F.col("added") > 0)
     return newest.select("owner_id", "added", "live", (F.col("live") - F.col("completed")).alias("active"),
                          "completed", (F.col("added") - F.col("live")).alias("removed"))
 
