@@ -22,8 +22,7 @@ from eventfold.plans.common import log_facts, only_valid
 from eventfold.sources import store
 from eventfold.sources.tables import SCHEMAS
 from eventfold.sources.versioned import append_new, merge_newest, read_versioned
-from eventfold.streaming.runner import batch_writer, run_until_caught_up, sorted_batches, table_stream
-from eventfold.streaming.stateful import replay_owners
+from eventfold.streaming.runner import batch_writer, run_until_caught_up, table_stream
 from eventfold.streaming.stored import BEFORE, FOOTER, ReplayedBatch, fact_batch, replay_batch, store_facts, store_replay
 
 # How long an incomplete group of facts waits for the rest, in event time.
@@ -135,13 +134,6 @@ def action_type_windows(spark: SparkSession, folder: str, out: str | None = None
     return store.read_table(spark, f"{out}/windows")
 
 
-def _replayed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    # No global de-duplication: each owner's state skips seqs it has applied.
-    actions = classify_actions(table_stream(spark, folder, "action_log", files_per_batch))
-    return replay_owners(actions.select("seq", "owner_id", "type", "text", "id", "reason",
-                                        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")))
-
-
 def _as_table(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """The micro-batch read back from a table: Spark plans a stream's own rows without adapting to their size and skew."""
     path = _batch_path(f"{out}/input", batch_id)
@@ -220,16 +212,14 @@ def stream_rejected_targets(spark: SparkSession, folder: str, out: str | None =
     """
     out = out or store.run_folder(spark, "stream_rejected_targets")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("out") == "miss").select("seq", "owner_id", "type", "id") \
+    def write(batch: ReplayedBatch, batch_id: int) -> None:
+        target_outcomes(batch.actions, batch.items).filter(~F.col("accepted")).select("seq", "owner_id", "type", "id") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/rejected", batch_id))
-        batch.filter((F.col("name") == "completed") & (F.col("value_json") == "false")).select(
-            F.col("entity").alias("id"), F.col("seq").alias("added_seq"), F.col("owner_id").alias("added_by")) \
+        batch.actions.filter(F.col("type") == ADD).select(
+            default_entity_id().alias("id"), F.col("seq").alias("added_seq"), F.col("owner_id").alias("added_by")) \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/added", batch_id))
 
-    with sorted_batches(spark):
-        run_until_caught_up(_replayed(spark, folder, files_per_batch).writeStream.foreachBatch(batch_writer(write)),
-                            f"{out}/checkpoint")
+    _replay(spark, folder, out, files_per_batch, write)
     rejected, added = store.read_table(spark, f"{out}/rejected"), store.read_table(spark, f"{out}/added").drop("batch")
     known = rejected.filter(F.col("id").isNotNull()).join(added, "id", "left")
     reason = (F.when(F.col("added_seq").isNull() | (F.col("added_seq") > F.col("seq")), "never_added")
