@@ -7,6 +7,7 @@ import sys
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import GroupedData
 from test_redelivery import AT, START, _action, _folders
 from test_streaming_restart import _write
 
@@ -71,6 +72,14 @@ def test_keyed_stream_needs_no_settings(plain, job, files_per_batch):
     assert "HDFSBacked" in plain.conf.get(PROVIDER)
 
 
+@pytest.mark.parametrize("job", ["stream_expand_bulk_actions"])
+def test_replay_and_fold_need_no_python_per_key(plain, job, monkeypatch):
+    monkeypatch.setattr(GroupedData, "transformWithStateInPandas", None)
+    columns, expected = CASES[job]
+    rows = getattr(jobs, job)(plain, _logs(), files_per_batch=1).select(*columns).collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("processor", [OwnerReplay, EntityFold])
 def test_processors_load_where_the_package_is_missing(processor):
     load = "import pickle, sys; sys.modules['eventfold'] = None; print(pickle.load(sys.stdin.buffer).__name__)"
