@@ -72,7 +72,7 @@ def test_keyed_stream_needs_no_settings(plain, job, files_per_batch):
     assert "HDFSBacked" in plain.conf.get(PROVIDER)
 
 
-@pytest.mark.parametrize("job", ["stream_expand_bulk_actions", "stream_expand_retractions", "stream_full_updates"])
+@pytest.mark.parametrize("job", ["stream_expand_bulk_actions", "stream_expand_retractions", "stream_full_updates", "stream_owner_item_counts"])
 def test_replay_and_fold_need_no_python_per_key(plain, job, monkeypatch):
     monkeypatch.setattr(GroupedData, "transformWithStateInPandas", None)
     columns, expected = CASES[job]
