@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.operators.decode import parse_fact
+from eventfold.operators.decode import is_fact, parse_fact
 
 
 def group_status(records: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def group_status(records: DataFrame) -> DataFrame:
     complete group, else conflicting_count, bad_fact, conflicting_fact,
     out_of_range or missing.
     """
-    checked = records.withColumn("_bad", parse_fact(F.col("fact")).isNull())
+    checked = records.withColumn("_bad", ~is_fact(F.col("fact")))
     per_pos = checked.groupBy("tx_key", "pos").agg(
         F.count_distinct("fact").alias("texts"),
         F.min("fact").alias("fact"),
@@ -70,5 +70,6 @@ def released_facts(complete: DataFrame) -> DataFrame:
     """Facts of released transactions in fold order: seq is the release position."""
     facts = complete.select(F.col("released_seq").alias("seq"),
                             F.posexplode("facts").alias("pos", "text"))
-    parsed = facts.select("seq", F.col("pos").cast("int"), parse_fact(F.col("text")).alias("f"))
-    return parsed.select("seq", "pos", "f.kind", "f.entity", "f.name", "f.value_json")
+    # A generator, since Spark would copy the parse into every later use of each field.
+    parsed = facts.select("seq", F.col("pos").cast("int"), F.inline(F.array(parse_fact(F.col("text")))))
+    return parsed.select("seq", "pos", "kind", "entity", "name", "value_json")

@@ -1,10 +1,12 @@
-"""Stages 1 and 2 are projections: no shuffle and no Python in their plans."""
+"""Plans do no needless work: stages 1 and 2 are projections, filters reach the scan, each text is parsed once."""
 
 from pyspark.sql import functions as F
 
+from eventfold.operators.assemble import released_facts
 from eventfold.operators.decode import classify_actions, classify_transactions
 from eventfold.operators.derive import derive_transactions
 from eventfold.operators.gather import gather_entities
+from eventfold.operators.state import fold_state
 
 
 def _plan(df):
@@ -29,3 +31,13 @@ def test_state_as_of_pushes_its_filter_to_the_scan(spark, data_dir):
     plan = _plan(state_as_of(spark, f"{data_dir}/sf0.001", as_of=100))
     scans = [line for line in plan.split("\n") if "FileScan" in line]
     assert scans and all("LessThanOrEqual(seq,100)" in line for line in scans)
+
+
+def test_released_facts_are_parsed_once(spark):
+    # A made-up transaction.  The fold reads four fields of each fact and filters on one of them.
+    fact = '{"@type":"value-assertion","entity":"e-1","attribute":{"name":"text"},"value":"made up"}'
+    released = spark.createDataFrame([(7, [fact])], "released_seq long, facts array<string>")
+    state = fold_state(released_facts(released))
+    assert state.collect() == [("e-1", {"text": '"made up"'}, 7)]
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
