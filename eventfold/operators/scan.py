entity_revivals builds each entity's maps with fewer shuffles

Symptom: entity_revivals shuffled more than 50 times what it read: 888 MB written and 1122 MB read for 16 MB of transactions.
Evidence: the plan had 241 exchanges; a blocked scan reads its input twice, and most of the seven scans took their input from another one, so the lower ones ran again and again.
Fix: touches and field values are kept once, spans need two scans over the fields instead of three and share one shuffle for both, only entities with more than a block of touches are summed up across blocks, and maps are grouped where the join has put their rows.
Effect: at 1 GB of input CPU 1312 -> 749 s, shuffle 9.16 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 4716 -> 2546 s, shuffle 56.04 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1378 -> 800 s, shuffle 9.16 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 252 -> 243 MB.

@@ -36,19 +36,23 @@ def _combine(how: str, local: Column, carried: Column) -> Column:
     return F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
-def blocked_scan(df: DataFrame, keys: list[str], order: list[str], block_of: Column,
+def blocked_scan(df: DataFrame, keys: list[str], order: list[str], block_of: Column | str,
                  values: dict[str, tuple[str, Column]], forward: bool = True,
-                 inclusive: bool = True, width: int | None = None) -> DataFrame:
+                 inclusive: bool = True, width: int | None = None, spread: str | None = None) -> DataFrame:
     """Add one scanned column per entry of ``values`` (name -> (max|min|sum, column)).
 
     ``forward`` scans from the start of each key (a running aggregate over the
     rows before the current one); otherwise from the end (over the rows after
     it).  ``inclusive`` includes the current row; exclusive scans need ``order``
     to be unique within a key.  ``block_of`` maps a row to its block number and
-    must not decrease along ``order``.
+    must not decrease along ``order``; it may be the name of a column that holds
+    it, and scans of the same keys and column then deal the rows out only once.
+    ``spread`` may name one of ``keys`` that is false where all rows of a key
+    are in one block, so that only the other keys are summed up.
     """
-    block = "_block"
-    staged = df.withColumn(block, block_of)
+    named = isinstance(block_of, str)
+    block = block_of if named else "_block"
+    staged = df if named else df.withColumn(block, block_of)
     for name, (how, value) in values.items():
         staged = staged.withColumn(f"_in_{name}", value)
 
@@ -58,7 +62,7 @@ def blocked_scan(df: DataFrame, keys: list[str], order: list[str], block_of: Col
     for name, (how, _) in values.items():
         staged = staged.withColumn(f"_local_{name}", _AGG[how](f"_in_{name}").over(window))
 
-    summary = staged.groupBy(*keys, block).agg(
+    summary = (staged.filter(spread) if spread else staged).groupBy(*keys, block).agg(
         *[_AGG[how](f"_in_{name}").alias(f"_blk_{name}") for name, (how, _) in values.items()])
     block_order = F.col(block) if forward else F.col(block).desc()
     earlier = Window.partitionBy(*keys).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,7 +73,7 @@ def blocked_scan(df: DataFrame, keys: list[str], order: list[str], block_of: Col
     joined = staged.join(carried, on=[*keys, block], how="left")
     for name, (how, _) in values.items():
         joined = joined.withColumn(name, _combine(how, F.col(f"_local_{name}"), F.col(f"_carry_{name}")))
-    drop = [block] + [f"_{p}_{name}" for name in values for p in ("in", "local", "carry")]
+    drop = [block] * (not named) + [f"_{p}_{name}" for name in values for p in ("in", "local", "carry")]
     return joined.drop(*drop)
 
 

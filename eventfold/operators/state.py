@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.decode import ATTRIBUTE_RETRACTION, ENTITY_RETRACTION, VALUE_ASSERTION
 from eventfold.operators.scan import blocked_scan, seq_block
 from eventfold.operators.spans import maps_at_touches
+from eventfold.sources.store import cut_lineage
 
 FACT_COLUMNS = ["seq", "pos", "kind", "entity", "name", "value_json"]
 
@@ -132,7 +133,8 @@ def expand_retractions(facts: DataFrame, width: int | None = None) -> DataFrame:
 
 def revivals(updates: DataFrame, width: int | None = None) -> DataFrame:
     """Entities emptied and later asserted again, from :func:`full_updates` rows."""
-    flagged = updates.select("entity", "seq", F.col("fields").isNotNull().alias("alive"))
+    # Kept, as the scan reads them twice.
+    flagged = cut_lineage(updates.select("entity", "seq", F.col("fields").isNotNull().alias("alive")))
     scanned = blocked_scan(flagged, ["entity"], ["seq"], seq_block("seq", width),
                            {"before": ("max", F.struct(F.col("seq"), F.col("alive")))},
                            inclusive=False, width=width)
