stream_full_updates moves its stored state less often

Symptom: stream_full_updates wrote 915 MB of shuffle data and read 1106 MB for 16 MB of transactions.
Evidence: most of it came from building the maps, which the previous commit mends; beside that, each batch dealt its fields out twice to merge them into the stored state, and worked out the earlier state of its entities again for every scan, even in the first batch, which has none.
Fix: fields are dealt by entity once for both groupings of the merge; the earlier state is kept once per batch and left out of the first one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1547 -> 938 s, shuffle 9.65 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.52 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 4985 -> 3044 s, shuffle 58.98 -> 17.81 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 9.19 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1531 -> 953 s, shuffle 9.65 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.52 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 252 -> 243 MB.

@@ -26,7 +26,8 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _with_stored_cells(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    cells = (stored.select("entity", F.inline("cells")).unionByName(changes)
+    # Dealt by entity, the rows stay where they are for both groupings.
+    cells = (stored.select("entity", F.inline("cells")).unionByName(changes).repartition("entity")
              .groupBy("entity", "cell").agg(F.max("last").alias("last")))
     return entities_from_cells(cells)
 

@@ -101,13 +101,15 @@ class FactBatch(NamedTuple):
 
 def fact_batch(facts: DataFrame, out: str, batch: int) -> FactBatch:
     """Distinct facts beside the state of their entities that is stored under ``out``."""
+    if not batch:  # nothing was applied before the first one
+        return FactBatch(facts, facts.limit(0))
     stored = read_versioned(facts.sparkSession, f"{out}/state", STATE, batch).select("entity", "fields", "last_seq")
-    if batch:  # nothing was applied before the first one
-        dated = facts.join(stored.select("entity", "last_seq"), "entity", "left")
-        facts = cut_lineage(dated.filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).select(*FACT_COLUMNS))
+    dated = facts.join(stored.select("entity", "last_seq"), "entity", "left")
+    facts = cut_lineage(dated.filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).select(*FACT_COLUMNS))
     held = stored.join(facts.select("entity").distinct(), "entity", "left_semi").select(
         "entity", F.posexplode("fields").alias("pos", "name", "value_json"))
-    return FactBatch(facts, held.select(F.lit(BEFORE).cast("long").alias("seq"), "pos", F.lit(VALUE_ASSERTION).alias("kind"), "entity", "name", "value_json"))
+    before = held.select(F.lit(BEFORE).cast("long").alias("seq"), "pos", F.lit(VALUE_ASSERTION).alias("kind"), "entity", "name", "value_json")
+    return FactBatch(facts, cut_lineage(before))  # the fold reads them several times
 
 
 def store_facts(facts: FactBatch, out: str, batch: int) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.decode import ATTRIBUTE_RETRACTION, ENTITY_RETRACTION, VALUE_ASSERTION
 from eventfold.operators.spans import field_spans
 from eventfold.operators.state import FACT_COLUMNS, full_updates, revivals
+from eventfold.operators.upsert import _with_stored_cells
 
 SCHEMA = "seq long, pos int, kind string, entity string, name string, value_json string"
 # Made-up facts: copies, a value asserted again, fields cleared and restored in one transaction, an entity without fields.
@@ -41,3 +42,15 @@ def test_maps_are_built_with_few_shuffles(spark):
     facts = spark.createDataFrame(FACTS, SCHEMA).select(*FACT_COLUMNS)
     for found in (full_updates(facts), revivals(full_updates(facts))):
         assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") < 15
+
+
+def test_merged_cells_move_once(spark):
+    # Made-up cells of one entity, of which only its retraction is newer than what is stored.
+    last = "struct<seq:long,pos:int,kind:string,value_json:string>"
+    stored = spark.createDataFrame([("a", [("text", (1, 0, VALUE_ASSERTION, '"x"')), (None, (0, 0, ENTITY_RETRACTION, None))])],
+                                   f"entity string, cells array<struct<cell:string,last:{last}>>")
+    changes = spark.createDataFrame([("a", None, (2, 0, ENTITY_RETRACTION, None)), ("b", "text", (3, 0, VALUE_ASSERTION, "null"))],
+                                    f"entity string, cell string, last {last}")
+    merged = _with_stored_cells(stored, changes)
+    assert sorted(merged.select("entity", "fields", "last_seq").collect()) == [("a", None, 2), ("b", {"text": "null"}, 3)]
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
