@@ -23,7 +23,7 @@ def group_status(records: DataFrame) -> DataFrame:
     """
     checked = records.withColumn("_bad", ~is_fact(F.col("fact")))
     per_pos = checked.groupBy("tx_key", "pos").agg(
-        F.count_distinct("fact").alias("texts"),
+        (F.min("fact") < F.max("fact")).cast("int").alias("differing"),
         F.min("fact").alias("fact"),
         F.max(F.col("_bad").cast("int")).alias("bad"),
         F.min("fact_count").alias("lo_count"), F.max("fact_count").alias("hi_count"),
@@ -34,7 +34,7 @@ def group_status(records: DataFrame) -> DataFrame:
     groups = per_pos.groupBy("tx_key").agg(
         F.min("lo_count").alias("lo_count"), F.max("hi_count").alias("hi_count"),
         F.sum("declared").alias("declared"),
-        F.max("bad").alias("bad"), F.max("texts").alias("texts"),
+        F.max("bad").alias("bad"), F.max("differing").alias("differing"),
         F.min("pos").alias("min_pos"), F.max("pos").alias("max_pos"),
         F.count(F.lit(1)).alias("received"),
         F.min("owner_id").alias("owner_id"), F.max("last_seq").alias("released_seq"),
@@ -45,7 +45,7 @@ def group_status(records: DataFrame) -> DataFrame:
     n = F.when(consistent, F.col("lo_count"))
     reason = (F.when(~consistent, "conflicting_count")
               .when(F.col("bad") > 0, "bad_fact")
-              .when(F.col("texts") > 1, "conflicting_fact")
+              .when(F.col("differing") > 0, "conflicting_fact")
               .when((F.col("min_pos") < 0) | (F.col("max_pos") >= n), "out_of_range")
               .when(F.col("received") < n, "missing"))
     return groups.select(

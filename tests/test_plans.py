@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventfold.operators.assemble import released_facts
+from eventfold.operators.assemble import group_status, released_facts
 from eventfold.operators.decode import classify_actions, classify_transactions
 from eventfold.operators.derive import derive_transactions
 from eventfold.operators.gather import gather_entities
@@ -41,3 +41,13 @@ def test_released_facts_are_parsed_once(spark):
     assert state.collect() == [("e-1", {"text": '"made up"'}, 7)]
     plan = state._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
+
+
+def test_loose_facts_are_dealt_once_for_each_grouping(spark):
+    # Made-up facts: a redelivered one, two texts at one place, and one without a text.
+    fact = '{"@type":"entity-retraction","entity":"e-%s"}'
+    rows = [(1, "copy", 0, fact % 1), (2, "copy", 0, fact % 1), (3, "two", 0, fact % 1), (4, "two", 0, fact % 2), (5, "none", 0, None)]
+    records = spark.createDataFrame([(*row, 1, 7) for row in rows], "seq long, tx_key string, pos int, fact string, fact_count int, owner_id long")
+    status = group_status(records.withColumn("logged_at", F.lit(None).cast("timestamp")))
+    assert dict(status.select("tx_key", "reason").collect()) == {"copy": None, "two": "conflicting_fact", "none": "bad_fact"}
+    assert _plan(status).count("Exchange hashpartitioning") == 2
